@@ -25,6 +25,7 @@ def distinct_feed(spark: SparkSession, data_dir: str, columns=("post_id", "conte
     return feed.distinct_posts(feed_posts(spark, data_dir), list(columns))
 
 
+
 def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered eligible row, repeats included."""
     return feed.select_eligible(feed_posts(spark, data_dir))

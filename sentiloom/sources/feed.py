@@ -47,14 +47,24 @@ def select_eligible(posts: DataFrame) -> DataFrame:
 
 
 def distinct_posts(posts: DataFrame, columns: list[str], copies_col: str | None = None) -> DataFrame:
-    """One row per ``post_id``; re-deliveries agree on every column but ``received_at``.
-
-    Implemented as a hash aggregate with map-side partial aggregation, so a
-    post delivered very many times is collapsed inside each input task before
-    the shuffle instead of piling up in one reducer.  ``copies_col`` keeps the
-    number of delivered rows of each post.
+    """One row per ``post_id``, taken from the post's earliest delivery.
+
+    Re-deliveries normally agree on every column but ``received_at``; when
+    they do not (a later copy with its text missing, say), the first delivery
+    wins.  Implemented as a hash aggregate (``min_by``) with map-side partial
+    aggregation, so a post delivered very many times is collapsed inside each
+    input task before the shuffle instead of piling up in one reducer.
+    ``copies_col`` keeps the number of delivered rows of each post.
     """
-    aggs = [F.any_value(c).alias(c) for c in columns if c != "post_id"]
+    others = [c for c in columns if c != "post_id"]
+    aggs = []
+    if others:
+        first = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("received_at"))
+        aggs.append(first.alias("_first"))
     if copies_col:
         aggs.append(F.count(F.lit(1)).alias(copies_col))
-    return posts.groupBy("post_id").agg(*aggs)
+    if not aggs:
+        return posts.select("post_id").distinct()
+    out = posts.groupBy("post_id").agg(*aggs)
+    return out.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in others],
+                      *([copies_col] if copies_col else []))
