@@ -91,8 +91,8 @@ def drop_empty_tokens(tokens) -> Column:
     return F.filter(_col(tokens), lambda w: w != "")
 
 
-def tokenize(content) -> Column:
-    """All cleaning steps, in order, from raw content to the cleaned word list."""
+def tokenize_stepwise(content) -> Column:
+    """All cleaning steps, in order, each applied token by token (the definition)."""
     tokens = split_words(normalize_text(content))
     tokens = drop_links(drop_mentions(tokens))
     tokens = strip_emoji(tokens)
@@ -102,6 +102,31 @@ def tokenize(content) -> Column:
     return drop_empty_tokens(tokens)
 
 
+def _clean_joined(tokens: Column) -> Column:
+    """The character-level steps applied once to the tokens joined by single spaces."""
+    joined = F.array_join(tokens, " ")
+    joined = F.regexp_replace(joined, EMOJI, "")
+    joined = F.replace(joined, F.lit("#"), F.lit(""))
+    joined = F.regexp_replace(joined, REPEAT_RUN, "$1")
+    return F.regexp_replace(joined, TRAILING_PUNCT, "")
+
+
+def tokenize(content) -> Column:
+    """All cleaning steps, in order, from raw content to the cleaned word list.
+
+    Equal to ``tokenize_stepwise`` but cheaper: after the mention and link
+    filters (which must see whole tokens) the remaining steps only delete or
+    collapse characters, and none of them can touch the space that separates
+    tokens: deleted characters are never spaces, a run that crosses a separator
+    is a run of spaces (empty tokens, dropped at the end anyway), and a
+    separator is whitespace, so punctuation before it counts as "at the end of
+    a token" either way.  They therefore run once on the tokens joined by
+    spaces, as compiled string expressions, instead of once per token.
+    """
+    kept = drop_links(drop_mentions(split_words(normalize_text(content))))
+    return F.filter(F.split(_clean_joined(kept), " ", -1), lambda w: w != "")
+
+
 def default_stop_words() -> list[str]:
     """Spark's standard English stop-word list (181 words)."""
     from pyspark.ml.feature import StopWordsRemover
@@ -109,14 +134,26 @@ def default_stop_words() -> list[str]:
     return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def _stop_word_list(stop_words: list[str] | None) -> list[str]:
+    return sorted({w.lower() for w in (stop_words if stop_words is not None else default_stop_words())})
+
+
 def remove_stop_words(tokens, stop_words: list[str] | None = None) -> Column:
     """Remove tokens equal to a stop word, ignoring case; order and repeats stay."""
-    words = sorted({w.lower() for w in (stop_words if stop_words is not None else default_stop_words())})
+    words = _stop_word_list(stop_words)
     if not words:
         return _col(tokens)
     return F.filter(_col(tokens), lambda w: ~F.lower(w).isin(words))
 
 
 def terms(content, stop_words: list[str] | None = None) -> Column:
-    """Raw content to the terms that are hashed into features."""
-    return remove_stop_words(tokenize(content), stop_words)
+    """Raw content to the terms that are hashed into features.
+
+    The empty-token test and the stop-word test share one filter pass.
+    """
+    words = _stop_word_list(stop_words)
+    kept = drop_links(drop_mentions(split_words(normalize_text(content))))
+    pieces = F.split(_clean_joined(kept), " ", -1)
+    if not words:
+        return F.filter(pieces, lambda w: w != "")
+    return F.filter(pieces, lambda w: (w != "") & ~F.lower(w).isin(words))

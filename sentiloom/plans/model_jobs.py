@@ -48,10 +48,17 @@ def train_svm_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     return sgd.train_sgd(examples, n).weights
 
 
+def one_step_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``bucket, df, idf, weight`` of the one-step model, from one scan of the training rows."""
+    rows = features.with_terms(training_rows(spark, data_dir))
+    n = rows.count()
+    tf = features.hashed_tf(rows, ["label"]).select(sgd.signed_label("label").alias("y"), "bucket", "tf")
+    return sgd.one_step_model(tf, n)
+
+
 def train_svm_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights after one subgradient step from zero: the signed mean of the features."""
-    examples, n, _ = long_examples(spark, data_dir)
-    return sgd.one_step_weights(examples, n)
+    return one_step_model(spark, data_dir).select("bucket", "weight")
 
 
 # -- scoring ---------------------------------------------------------------
@@ -156,16 +163,14 @@ def _eligible_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_sentiment_last_12h(spark: SparkSession, data_dir: str, hours: int = 12) -> DataFrame:
     """Sentiment per hour for the latest 12 hours, scored by the one-step model.
 
-    The one-step weights and the training idf are folded into one per-bucket
-    coefficient (at most 2^18 rows, broadcast).  Posts are de-duplicated by id
+    The one-step weights and the training idf come from one aggregate over the
+    training terms and are folded into one per-bucket coefficient (at most 2^18
+    rows, broadcast).  Posts are de-duplicated by id
     (keeping the number of delivered copies), hashed, joined to the
     coefficients and summed per post without a further shuffle, because the
     de-duplication already partitioned them by post_id.
     """
-    examples, n, idf = long_examples(spark, data_dir)
-    weights = sgd.one_step_weights(examples, n)
-    coef = (idf.table.join(weights, "bucket")
-            .select("bucket", (F.col("idf") * F.col("weight")).alias("coef")))
+    coef = one_step_model(spark, data_dir).select("bucket", (F.col("idf") * F.col("weight")).alias("coef"))
     posts = features.with_terms(_eligible_with_hour(spark, data_dir))
     scored = (features.hashed_tf(posts, ["post_id", "hour", "copies"], keep_empty=True)
               .join(features.bounded_broadcast(coef, features.NUM_FEATURES), "bucket", "left")

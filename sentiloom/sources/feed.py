@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# The predicates are written as plain comparisons so that Parquet can evaluate
+# them in the scan; a null result drops the row, which is what a missing
+# language tag must do.
+
 def is_english() -> Column:
-    return F.coalesce(F.col("lang") == F.lit("en"), F.lit(False))
+    return F.col("lang") == F.lit("en")
 
 
 def is_not_repost() -> Column:
-    return ~F.coalesce(F.col("is_repost"), F.lit(False))
+    return F.col("is_repost").isNull() | (F.col("is_repost") == F.lit(False))
 
 
 def has_no_rt_prefix() -> Column:
-    return ~F.coalesce(F.col("content"), F.lit("")).startswith("RT")
+    return F.col("content").isNull() | ~F.col("content").startswith("RT")
 
 
 def eligible() -> Column:

@@ -68,3 +68,11 @@ def test_tokenizer_stage_round_trip(spark, tmp_dir):
     loaded = PostTokenizer.load(f"{tmp_dir}/tok")
     df = spark.createDataFrame([("Cat and dog",)], "content string")
     assert loaded.transform(df).first().terms == ["and", "dog"]
+
+
+def test_one_step_model_single_pass(corpus):
+    tf = features.hashed_tf(corpus, ["label"]).select(sgd.signed_label("label").alias("y"), "bucket", "tf")
+    model = {r.bucket: (r.df, r.idf, r.weight) for r in sgd.one_step_model(tf, 3).collect()}
+    assert set(model) == {LOVE, HATE}
+    assert model[LOVE][2] == pytest.approx(0.462098, abs=1e-6)
+    assert model[HATE] == (1, pytest.approx(math.log(2)), pytest.approx(-0.231049, abs=1e-6))

@@ -77,3 +77,16 @@ def test_custom_stop_words(spark):
     df = spark.createDataFrame([("The cat and THE dog",)], "content string")
     row = df.select(text.terms("content", ["The", "DOG"]).alias("t")).first()
     assert row.t == ["cat", "and"]
+
+
+def test_fused_tokenizer_equals_stepwise(spark, sf001):
+    """The fused tokenizer equals the token-by-token definition on every post of a data set."""
+    from sentiloom.plans.common import distinct_feed
+
+    posts = distinct_feed(spark, sf001)
+    texts = spark.createDataFrame([(c[0],) for c in CASES], "content string")
+    for df in (posts.select("content"), texts):
+        diff = df.select(text.tokenize("content").alias("a"), text.tokenize_stepwise("content").alias("b"),
+                         text.terms("content").alias("c"),
+                         text.remove_stop_words(text.tokenize_stepwise("content")).alias("d"))
+        assert diff.where("a != b or c != d").count() == 0
