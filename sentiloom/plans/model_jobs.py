@@ -191,3 +191,33 @@ def hourly_sentiment_backfill(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema("hour bigint, n_total bigint, n_positive bigint, n_negative bigint, "
                              "n_neutral bigint").parquet(path)
 
+
+
+# -- subgradient-trained model, evaluated ----------------------------------
+
+def _scored_long(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Margin of every row from long-form TF-IDF (idf fitted on ``rows``) and long-form weights.
+
+    Rows without terms keep one entry (``explode_outer``) and score 0.
+    """
+    with_terms = features.with_terms(rows)
+    idf = features.fit_idf(with_terms)
+    tfidf = features.apply_tfidf(features.hashed_tf(with_terms, keys, keep_empty=True), idf)
+    return (tfidf.join(features.bounded_broadcast(weights, features.NUM_FEATURES), "bucket", "left")
+            .groupBy(*keys)
+            .agg(F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0)).alias("score")))
+
+
+def train_and_evaluate_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with the subgradient solver, then report the same per-split metrics as train_and_evaluate.
+
+    Each split is scored with idf fitted on its own rows; rows are told apart
+    by an id assigned once per split (repeated rows count each time).
+    """
+    examples, n, _ = long_examples(spark, data_dir, row_ids=True)
+    weights = sgd.train_sgd(examples, n).weights
+    splits = {}
+    for split, table in (("train", "corpus_train"), ("test", "corpus_test")):
+        rows = training_rows(spark, data_dir, table).withColumn("rid", F.monotonically_increasing_id())
+        splits[split] = _scored_long(rows, ["rid", "label"], weights)
+    return metrics.evaluate_splits(splits)
