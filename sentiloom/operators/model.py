@@ -56,17 +56,21 @@ def build_pipeline(num_features: int = NUM_FEATURES, reg_param: float = REG_PARA
     ])
 
 
-def train(training_rows: DataFrame, **kwargs) -> PipelineModel:
+def train(training_rows: DataFrame, label_col: str = "label", **kwargs) -> PipelineModel:
     """Fit the pipeline on labelled rows (``content``, ``label`` 0.0 / 1.0).
 
-    The rows are persisted for the duration of the fit, because the idf fit and
-    every solver iteration scan them again.
+    The stages are fitted one after the other so that the term-count vectors
+    are computed once and cached: the idf fit and every solver iteration then
+    read them instead of cleaning the text again.
     """
-    rows = training_rows.persist()
+    tok, htf, idf, svc = build_pipeline(label_col=label_col, **kwargs).getStages()
+    tf = htf.transform(tok.transform(training_rows)).select(label_col, "tf").persist()
     try:
-        return build_pipeline(**kwargs).fit(rows)
+        idf_model = idf.fit(tf)
+        svc_model = svc.fit(idf_model.transform(tf))
     finally:
-        rows.unpersist()
+        tf.unpersist()
+    return PipelineModel(stages=[tok, htf, idf_model, svc_model])
 
 
 def stages(model: PipelineModel) -> tuple[PostTokenizer, HashingTF, IDFModel, LinearSVCModel]:
