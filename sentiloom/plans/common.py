@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.operators import model as model_ops
@@ -60,5 +60,5 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineMode
     return _MODELS[key]
 
 
-def coalesced_content() -> F.Column:
+def coalesced_content() -> Column:
     return F.coalesce(F.col("content"), F.lit(""))

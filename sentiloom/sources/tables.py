@@ -24,13 +24,14 @@ def with_stored_position(df: DataFrame, position_col: str = "n") -> DataFrame:
     position comes from the Parquet row index of the hidden ``_metadata``
     column plus the row counts of the files before it, so it does not depend on
     how Spark splits the files into tasks.  The per-file offset table has one
-    row per file.
+    row per file; it is joined without a hint, so adaptive execution broadcasts
+    it only when its measured size is under the broadcast threshold.
     """
     meta = df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row_index"))
     offsets = (meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
                .selectExpr("_file", "sum(_rows) OVER (ORDER BY _file ROWS BETWEEN UNBOUNDED PRECEDING"
                            " AND 1 PRECEDING) AS _offset"))
-    return (meta.join(F.broadcast(offsets), "_file")
+    return (meta.join(offsets, "_file")
             .withColumn(position_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_row_index")).cast("long"))
             .drop("_file", "_row_index", "_offset"))
