@@ -122,7 +122,8 @@ def classify(model: PipelineModel, rows: DataFrame, idf_scope: str = "model",
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save the model to a new folder (an existing folder is an error, never replaced)."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -64,7 +64,8 @@ CSV_OPTIONS = {
 
 
 def write_labeled_csv(corpus: DataFrame, path: str, compression: str | None = None) -> None:
-    writer = corpus.write.mode("overwrite")
+    """Export a corpus as CSV with a header into a new folder."""
+    writer = corpus.write.mode("errorifexists")
     for key, value in CSV_OPTIONS.items():
         if key not in ("multiLine", "mode"):
             writer = writer.option(key, value)
