@@ -42,10 +42,24 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.weights(spark, model)
 
 
+_SGD_WEIGHTS: dict[tuple[str, str], DataFrame] = {}
+
+
+def sgd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subgradient-trained weights, trained once per application and data folder.
+
+    The weights (at most 2^18 rows) are a small local table, so later jobs reuse them.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _SGD_WEIGHTS:
+        examples, n, _ = long_examples(spark, data_dir, row_ids=True)
+        _SGD_WEIGHTS[key] = sgd.train_sgd(examples, n).weights
+    return _SGD_WEIGHTS[key]
+
+
 def train_svm_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights after up to 100 full-batch subgradient steps from zero."""
-    examples, n, _ = long_examples(spark, data_dir, row_ids=True)
-    return sgd.train_sgd(examples, n).weights
+    return sgd_weights(spark, data_dir)
 
 
 def one_step_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +228,7 @@ def train_and_evaluate_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     Each split is scored with idf fitted on its own rows; rows are told apart
     by an id assigned once per split (repeated rows count each time).
     """
-    examples, n, _ = long_examples(spark, data_dir, row_ids=True)
-    weights = sgd.train_sgd(examples, n).weights
+    weights = sgd_weights(spark, data_dir)
     splits = {}
     for split, table in (("train", "corpus_train"), ("test", "corpus_test")):
         rows = training_rows(spark, data_dir, table).withColumn("rid", F.monotonically_increasing_id())
