@@ -21,7 +21,7 @@ runs inside any stage of a batch job or a micro-batch.  The margin ``w . x``
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel
@@ -159,11 +159,11 @@ def export_long(spark: SparkSession, model: PipelineModel) -> DataFrame:
     idf_vec = idf.idf.toArray()
     coef = svc.coefficients.toArray()
     seen = np.nonzero(doc_freq > 0)[0]
-    pdf = pd.DataFrame({
-        "bucket": seen.astype(np.int32),
-        "df": doc_freq[seen],
-        "idf": idf_vec[seen],
-        "weight": coef[seen],
-        "m_rows": np.full(len(seen), int(idf.numDocs), dtype=np.int64),
+    table = pa.table({
+        "bucket": pa.array(seen.astype(np.int32)),
+        "df": pa.array(doc_freq[seen]),
+        "idf": pa.array(idf_vec[seen]),
+        "weight": pa.array(coef[seen]),
+        "m_rows": pa.array(np.full(len(seen), int(idf.numDocs), dtype=np.int64)),
     })
-    return spark.createDataFrame(pdf, schema=EXPORT_SCHEMA)
+    return spark.createDataFrame(table, schema=EXPORT_SCHEMA)
