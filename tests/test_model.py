@@ -73,3 +73,9 @@ def test_export_long_table(spark, trained, corpus):
     assert r[3] >= 1
     weights = model_ops.weights(spark, trained)
     assert weights.where("weight = 0").count() == 0
+
+
+def test_scores_survive_repartitioning(trained, corpus):
+    base = {r.corpus_id: r.score for r in model_ops.score(trained, corpus).collect()}
+    spread = {r.corpus_id: r.score for r in model_ops.score(trained, corpus.repartition(7)).collect()}
+    assert base == spread
