@@ -92,3 +92,15 @@ def test_latest_posts_order(spark):
         "post_id long, ts timestamp, content string, sentiment string, score double")
     rows = reports.latest_posts(stored, 5).collect()
     assert [r.post_id for r in rows] == [7, 7, 6, 5, 4]
+
+
+def test_store_laws_on_odd_table(spark, data_root):
+    """On the odd table (replays, missing counters): totals = sum of hours; compaction is idempotent."""
+    from sentiloom.sources.tables import read_table
+
+    store = read_table(spark, f"{data_root}/odd", "batch_counts")
+    totals = tuple(counts.merge_counts(store).first())
+    hourly = counts.merge_hourly_counts(store).collect()
+    assert totals == tuple(sum(r[i] for r in hourly) for i in range(1, 5))
+    once = counts.compact_counts(store)
+    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in counts.compact_counts(once).collect())
