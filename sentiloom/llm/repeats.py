@@ -238,15 +238,20 @@ def repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
     return whole.unionByName(compared)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each row's ``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the bytes left of its text.
 
+    Columns named in ``carry`` follow as they are.
     Every byte covered by a ``min_length``-byte string that also starts earlier goes: in a
     document with a smaller doc_id, or earlier in the same one.  All strings are judged on the
     input.  A null text is empty.  Rows that share a doc_id count as one document and lose the
     same spans; rows without doc_id come first in order and are never cut.  Other columns are
     ignored.
     """
+    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *carry]
+    schema = ", ".join(["doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
+                        *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)])
+
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
@@ -262,10 +267,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
                 kept.append(text[at:])
                 left = b"".join(kept)
                 rows.append((len(text), len(text) - len(left), n_spans, left))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=frame["doc_id"])[
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]]
+            cut = pd.DataFrame(rows, columns=columns[1:5], index=frame.index)
+            yield pd.concat([frame[["doc_id", *carry]], cut], axis=1)[columns]
 
     spans = stored(repeated_spans(docs, min_length), "spans").groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(spans, "doc_id", "left")
-            .mapInPandas(batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *carry)
+            .join(spans, "doc_id", "left").mapInPandas(batches, schema))

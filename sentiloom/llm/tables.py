@@ -23,6 +23,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``rejected``, all columns kept.
+
+    The rejected ids are written first, so Spark knows their size: few are sent to every task
+    and the texts stay where they are.
+    """
+    ids = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+
+
 def interval_of(ends: Column, value: Column, most: int) -> Column:
     """Index of the first of the ascending ``ends`` (at most ``most`` of them) above ``value``, by binary search."""
     steps = F.array(*[F.lit(1 << b) for b in reversed(range(most.bit_length()))])
