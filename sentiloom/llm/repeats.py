@@ -181,6 +181,19 @@ def maximal_repeats(texts: list[bytes], starts: np.ndarray, min_length: int):
 SPAN = "doc_id long, begin int, end int"
 
 
+def _merged(doc_id: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """The spans of each document without overlaps."""
+    order = np.lexsort((begin, doc_id))
+    doc_id, begin, end = doc_id[order], begin[order], end[order]
+    if not len(order):
+        return pd.DataFrame({"doc_id": doc_id, "begin": begin, "end": end})
+    lane = np.concatenate([[0], np.cumsum(doc_id[1:] != doc_id[:-1])]) << 40  # keeps documents apart
+    reached = np.maximum.accumulate(end + lane)
+    new = np.concatenate([[True], begin[1:] + lane[1:] > reached[:-1]])
+    last = np.append(np.flatnonzero(new)[1:], len(new)) - 1
+    return pd.DataFrame({"doc_id": doc_id[new], "begin": begin[new], "end": reached[last] - lane[last]})
+
+
 def _compared(min_length: int, most: int = 1 << 20):
     """Spans of the surroundings, ordered by gram, that repeat an earlier one."""
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
@@ -193,7 +206,7 @@ def _compared(min_length: int, most: int = 1 << 20):
             out.append(np.stack([later, np.full(len(later), length)], axis=1))
         suffix, length = np.concatenate(out).T
         begin = frame["first"].to_numpy()[text[suffix]] + offset[suffix]
-        return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[text[suffix]], "begin": begin, "end": begin + length})
+        return _merged(frame["doc_id"].to_numpy()[text[suffix]], begin, begin + length)
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
