@@ -52,13 +52,12 @@ def hourly_sentiment_counts(classified: DataFrame, hour: str = "hour", sentiment
 def counted_rows(store: DataFrame) -> DataFrame:
     """Per ``(batch_id, hour)`` the row of the latest write, null counters as zero.
 
-    Replays are collapsed with ``max_by`` in a hash aggregate (partial
-    aggregation, no sort), and rows tied on ``written_at`` are equal.
+    One ``max_by`` per counter keeps the aggregate's buffer of fixed width, which
+    Spark plans as a hash aggregate without a sort.  Rows tied on ``written_at``
+    are equal, so the counters always come from equal rows.
     """
-    latest = F.max_by(F.struct(*[F.col(c) for c in COUNTER_COLUMNS]), F.col("written_at"))
-    return (store.groupBy("batch_id", "hour").agg(latest.alias("_c"))
-            .select("batch_id", "hour",
-                    *[F.coalesce(F.col(f"_c.{c}"), F.lit(0)).cast("long").alias(c) for c in COUNTER_COLUMNS]))
+    return store.groupBy("batch_id", "hour").agg(
+        *[F.coalesce(F.max_by(c, "written_at"), F.lit(0)).cast("long").alias(c) for c in COUNTER_COLUMNS])
 
 
 def _sums() -> list[Column]:

@@ -88,7 +88,7 @@ def featurize(model: PipelineModel, rows: DataFrame, idf_scope: str = "model",
 
     With ``idf_scope="input"`` the idf is fitted on ``idf_rows`` (default: the
     rows themselves), for instance every delivered copy while scoring only
-    distinct posts.
+    distinct posts.  Without any row to fit on the result is empty.
     """
     tok, htf, idf, _ = stages(model)
     tf = htf.transform(tok.transform(rows))
@@ -96,6 +96,8 @@ def featurize(model: PipelineModel, rows: DataFrame, idf_scope: str = "model",
         return idf.transform(tf)
     if idf_scope == "input":
         fit_on = tf if idf_rows is None else htf.transform(tok.transform(idf_rows))
+        if fit_on.isEmpty():
+            return idf.transform(tf.limit(0))
         return IDF(inputCol="tf", outputCol="features").fit(fit_on).transform(tf)
     raise ValueError("idf_scope must be 'model' or 'input'")
 
@@ -126,8 +128,10 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Load a saved model, in ``session`` if given, else in the active one."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)
 
 
 def weights(spark: SparkSession, model: PipelineModel) -> DataFrame:

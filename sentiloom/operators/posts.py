@@ -19,15 +19,21 @@ def drop_neutral(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
 
 
-def replace_latest_posts(batches: DataFrame, path: str) -> None:
-    """Replace the stored post set with the non-neutral posts of the newest batch.
-
-    ``batches`` holds classified rows with ``batch_id, post_id, ts, content,
-    sentiment, score``.  Writing batches one after another, each replacing the
-    whole set, leaves exactly the newest batch's non-neutral rows, so only that
-    batch is written (with overwrite, never append).  The newest batch id is a
-    scalar aggregate; an all-neutral newest batch leaves the set empty.
+POST_COLUMNS = ["batch_id", "post_id", "ts", "content", "sentiment", "score"]
+
+
+def replace_latest_posts(batch: DataFrame, path: str) -> None:
+    """Replace the stored post set with the non-neutral posts of ``batch``; an all-neutral one leaves none."""
+    drop_neutral(batch).select(*POST_COLUMNS).write.mode("overwrite").parquet(path)
+
+
+def write_batches_in_order(batches: DataFrame, staging: str, path: str) -> None:
+    """Store one batch after the other, each replacing the posts of the one before.
+
+    ``batches`` holds classified rows with ``batch_id``.  They are laid out by batch
+    once, so that each write reads only its own folder.
     """
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    rows = drop_neutral(batches.where(F.col("batch_id") == F.lit(newest)))
-    rows.select("batch_id", "post_id", "ts", "content", "sentiment", "score").write.mode("overwrite").parquet(path)
+    batches.select(*POST_COLUMNS).repartition("batch_id").write.partitionBy("batch_id").parquet(staging)
+    laid_out = batches.sparkSession.read.schema(batches.select(*POST_COLUMNS).schema).parquet(staging)
+    for row in laid_out.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+        replace_latest_posts(laid_out.where(F.col("batch_id") == row["batch_id"]), path)

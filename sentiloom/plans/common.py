@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from sentiloom.operators import model as model_ops
 from sentiloom.session import fresh_dir
 from sentiloom.sources import corpus, feed
-from sentiloom.sources.tables import read_table
+from sentiloom.sources.tables import read_table, table_version
 
 FEED_COLUMNS = ["post_id", "created_at", "received_at", "author_id", "lang", "is_repost", "content"]
 
@@ -42,16 +40,16 @@ def training_rows(spark: SparkSession, data_dir: str, table: str = "corpus_train
     return corpus.polarity_to_label(read_table(spark, data_dir, table))
 
 
-_MODELS: dict[tuple[str, str], tuple[str, PipelineModel]] = {}
+_MODELS: dict[tuple, tuple[str, PipelineModel]] = {}
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
     """Train the classifier on ``corpus_train`` once per application and save it.
 
     Returns the saved model's folder and the model.  Later jobs of the same
-    application reuse the saved model instead of training again.
+    application reuse the saved model as long as the corpus files are unchanged.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "corpus_train"))
     if key not in _MODELS:
         model = model_ops.train(training_rows(spark, data_dir))
         path = fresh_dir(spark, "model")

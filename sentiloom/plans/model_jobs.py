@@ -17,7 +17,7 @@ from sentiloom.operators import model as model_ops
 from sentiloom.plans.common import (coalesced_content, eligible_distinct, eligible_rows,
                                     trained_model, training_rows)
 from sentiloom.session import fresh_dir
-from sentiloom.sources.tables import read_table
+from sentiloom.sources.tables import read_table, table_version
 
 
 # -- training --------------------------------------------------------------
@@ -42,15 +42,15 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.weights(spark, model)
 
 
-_SGD_WEIGHTS: dict[tuple[str, str], DataFrame] = {}
+_SGD_WEIGHTS: dict[tuple, DataFrame] = {}
 
 
 def sgd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subgradient-trained weights, trained once per application and data folder.
+    """Subgradient-trained weights, trained once per application and state of the corpus.
 
     The weights (at most 2^18 rows) are a small local table, so later jobs reuse them.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "corpus_train"))
     if key not in _SGD_WEIGHTS:
         examples, n, _ = long_examples(spark, data_dir, row_ids=True)
         _SGD_WEIGHTS[key] = sgd.train_sgd(examples, n).weights
@@ -106,9 +106,9 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join long-form scores back to every delivered eligible row; term-less posts get 0.
 
     The per-bucket model (at most 2^18 rows) is broadcast to score the
-    (post, bucket) rows; the join back to the delivered rows is a left join on
-    post_id, whose hot keys (a post delivered very often) adaptive execution
-    splits across tasks.
+    (post, bucket) rows.  The scores are written before the left join back to
+    the delivered rows, so that both its sides are plain shuffles and adaptive
+    execution can split a post delivered very often across tasks.
     """
     _, model = trained_model(spark, data_dir)
     per_bucket = model_ops.export_long(spark, model).where(F.col("weight") != 0).select("bucket", "idf", "weight")
@@ -117,6 +117,9 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(features.bounded_broadcast(per_bucket, features.NUM_FEATURES), "bucket")
               .groupBy("post_id")
               .agg(F.sum(F.col("tf") * F.col("idf") * F.col("weight")).alias("score")))
+    path = fresh_dir(spark, "scores")
+    scores.write.parquet(path)
+    scores = spark.read.schema(scores.schema).parquet(path)
     rows = eligible_rows(spark, data_dir).select("post_id", "received_at", "content")
     return (rows.join(scores, "post_id", "left")
             .select("post_id", "received_at", "content", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
@@ -148,7 +151,7 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out corpus with the model loaded from its folder in a new session."""
     path, _ = trained_model(spark, data_dir)
     session = spark.newSession()
-    loaded = model_ops.load(path)
+    loaded = model_ops.load(path, session)
     return model_ops.score(loaded, _test_rows(session, data_dir)).select("corpus_id", "label", "score")
 
 
@@ -170,43 +173,48 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- hourly sentiment ------------------------------------------------------
 
 def _eligible_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = eligible_distinct(spark, data_dir, ("post_id", "created_at", "content"), copies_col="copies")
-    return posts.withColumn("hour", epoch_hour("created_at"))
+    """Every delivered eligible row by its posting hour; a re-delivery counts with its own text."""
+    return eligible_rows(spark, data_dir).select("created_at", "content").withColumn("hour", epoch_hour("created_at"))
 
 
 def hourly_sentiment_last_12h(spark: SparkSession, data_dir: str, hours: int = 12) -> DataFrame:
     """Sentiment per hour for the latest 12 hours, scored by the one-step model.
 
-    The one-step weights and the training idf come from one aggregate over the
-    training terms and are folded into one per-bucket coefficient (at most 2^18
-    rows, broadcast).  Posts are de-duplicated by id
-    (keeping the number of delivered copies), hashed, joined to the
-    coefficients and summed per post without a further shuffle, because the
-    de-duplication already partitioned them by post_id.
+    The newest hours with eligible posts are found first, from a scan without
+    text work; the earliest of them then filters the scan whose rows are
+    cleaned, hashed and scored.  The one-step weights and the training idf come
+    from one aggregate over the training terms and are folded into one
+    per-bucket coefficient (at most 2^18 rows, broadcast).
     """
+    rows = _eligible_with_hour(spark, data_dir)
+    newest = rows.select("hour").distinct().orderBy(F.col("hour").desc()).limit(hours)
+    first = newest.agg(F.min("hour")).first()[0] or 0
     coef = one_step_model(spark, data_dir).select("bucket", (F.col("idf") * F.col("weight")).alias("coef"))
-    posts = features.with_terms(_eligible_with_hour(spark, data_dir))
-    scored = (features.hashed_tf(posts, ["post_id", "hour", "copies"], keep_empty=True)
+    recent = (rows.where(F.col("created_at") >= F.timestamp_seconds(F.lit(first * 3600)))
+              .withColumn("rid", F.monotonically_increasing_id()))
+    scored = (features.hashed_tf(features.with_terms(recent), ["rid", "hour"], keep_empty=True)
               .join(features.bounded_broadcast(coef, features.NUM_FEATURES), "bucket", "left")
-              .groupBy("post_id", "hour", "copies")
+              .groupBy("rid", "hour")
               .agg(F.coalesce(F.sum(F.col("tf") * F.col("coef")), F.lit(0.0)).alias("score"))
               .withColumn("sentiment", sentiment_band("score")))
-    hourly = counts.hourly_sentiment_counts(scored, weight="copies")
-    return hourly.orderBy(F.col("hour").desc()).limit(hours).orderBy("hour")
+    return counts.hourly_sentiment_counts(scored).orderBy("hour")
 
 
 def hourly_sentiment_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole hourly timeline in one batch job and replace the stored one."""
+    """Rebuild the whole hourly timeline in one batch job and replace the stored one.
+
+    Scoring is per row, so the delivered rows are scored where they are read and
+    only the hourly counters are shuffled.
+    """
     _, model = trained_model(spark, data_dir)
     scored = model_ops.classify(model, _eligible_with_hour(spark, data_dir))
-    hourly = counts.hourly_sentiment_counts(scored, weight="copies")
+    hourly = counts.hourly_sentiment_counts(scored)
     path = out_dir or fresh_dir(spark, "timeline")
     hourly.write.mode("overwrite").parquet(path)
     return spark.read.schema("hour bigint, n_total bigint, n_positive bigint, n_negative bigint, "
                              "n_neutral bigint").parquet(path)
 
 
-
 # -- subgradient-trained model, evaluated ----------------------------------
 
 def _scored_long(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:

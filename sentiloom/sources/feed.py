@@ -55,7 +55,7 @@ def distinct_posts(posts: DataFrame, columns: list[str], copies_col: str | None
 
     Re-deliveries normally agree on every column but ``received_at``; when
     they do not (a later copy with its text missing, say), the first delivery
-    wins.  Implemented as a hash aggregate (``min_by``) with map-side partial
+    wins.  Implemented as an aggregate (``min_by``) with map-side partial
     aggregation, so a post delivered very many times is collapsed inside each
     input task before the shuffle instead of piling up in one reducer.
     ``copies_col`` keeps the number of delivered rows of each post.
@@ -63,12 +63,13 @@ def distinct_posts(posts: DataFrame, columns: list[str], copies_col: str | None
     others = [c for c in columns if c != "post_id"]
     aggs = []
     if others:
-        first = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("received_at"))
-        aggs.append(first.alias("_first"))
+        # A bare fixed-width column is aggregated by hashing; a struct needs a sort.
+        first = F.col(others[0]) if len(others) == 1 else F.struct(*others)
+        aggs.append(F.min_by(first, "received_at").alias("_first"))
     if copies_col:
         aggs.append(F.count(F.lit(1)).alias(copies_col))
     if not aggs:
         return posts.select("post_id").distinct()
     out = posts.groupBy("post_id").agg(*aggs)
-    return out.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in others],
+    return out.select("post_id", *[F.col("_first" if len(others) == 1 else f"_first.{c}").alias(c) for c in others],
                       *([copies_col] if copies_col else []))

@@ -17,6 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Identifies the table's present files by path, length and modification time, without reading them.
+
+    Results kept for later jobs go by this, so they are not used once the table has changed.
+    """
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def with_stored_position(df: DataFrame, position_col: str = "n") -> DataFrame:
     """Add each row's 0-based position in the table's stored order.
 
