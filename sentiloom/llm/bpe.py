@@ -79,7 +79,8 @@ class TokenCounter:
         self.word_end = spec["model"].get("end_of_word_suffix") or ""
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.known = WordMemory(self.chunk)
+        # Words are remembered apart from the punctuation that chunks carry.
+        self.known, self.words = WordMemory(self.chunk), WordMemory(self.word)
 
     def word(self, word: str) -> int:
         symbols = [*word[:-1], word[-1] + self.word_end]
@@ -91,7 +92,7 @@ class TokenCounter:
         for part in self.special.split(chunk) if total else [chunk]:
             if part:
                 normal = self.normalizer.normalize_str(part) if self.normalizer else part
-                total += sum(self.word(w) for w, _ in self.splitter.pre_tokenize_str(normal) if w)
+                total += sum(self.words[w] for w, _ in self.splitter.pre_tokenize_str(normal) if w)
         return total
 
     def count(self, text: str) -> int:
