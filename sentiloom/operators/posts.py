@@ -33,7 +33,10 @@ def write_batches_in_order(batches: DataFrame, staging: str, path: str) -> None:
     ``batches`` holds classified rows with ``batch_id``.  They are laid out by batch
     once, so that each write reads only its own folder.
     """
-    batches.select(*POST_COLUMNS).repartition("batch_id").write.partitionBy("batch_id").parquet(staging)
-    laid_out = batches.sparkSession.read.schema(batches.select(*POST_COLUMNS).schema).parquet(staging)
-    for row in laid_out.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
-        replace_latest_posts(laid_out.where(F.col("batch_id") == row["batch_id"]), path)
+    rows = batches.select(*POST_COLUMNS)
+    rows.repartition("batch_id").write.partitionBy("batch_id").parquet(staging)
+    reader = batches.sparkSession.read.schema(rows.drop("batch_id").schema)
+    ids = [r["batch_id"] for r in batches.sparkSession.read.parquet(staging).select("batch_id").distinct().collect()]
+    for batch_id in sorted(ids):
+        batch = reader.parquet(f"{staging}/batch_id={batch_id}")
+        replace_latest_posts(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path)
