@@ -30,6 +30,9 @@ REPEAT_RUN = r"([\x{0}-\x{FFFF}])\1+"
 # A punctuation character followed by whitespace or by the end of the token.
 TRAILING_PUNCT = r"\p{P}(?=\s|\z)"
 
+# A '#' at the start or after a blank, then the tag: letters, marks, digits and underscores.
+HASHTAG = r"(?<![^\x00-\x20])#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)"
+
 # Upper-case letters whose full lower-case mapping differs from the
 # character-by-character one: dotted capital I (full mapping adds a combining
 # dot) and capital sigma (full mapping turns a final sigma into U+03C2).
@@ -51,6 +54,11 @@ def normalize_text(content) -> Column:
     return F.regexp_replace(lowered, EDGE_BLANKS, "")
 
 
+def hashtags(content) -> Column:
+    """The distinct hashtags of the normalised text, without ``#``."""
+    return F.array_distinct(F.regexp_extract_all(normalize_text(content), F.lit(HASHTAG), 1))
+
+
 def split_words(text) -> Column:
     """Split on the single space character only; empty tokens are kept."""
     return F.split(_col(text), " ", -1)

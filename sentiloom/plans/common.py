@@ -58,5 +58,12 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineMode
     return _MODELS[key]
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new table below the shared checkpoint folder, read back with its schema."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def coalesced_content() -> Column:
     return F.coalesce(F.col("content"), F.lit(""))

@@ -15,9 +15,9 @@ from sentiloom.functions.time import epoch_hour
 from sentiloom.operators import counts, features, metrics, sgd
 from sentiloom.operators import model as model_ops
 from sentiloom.plans.common import (coalesced_content, eligible_distinct, eligible_rows,
-                                    trained_model, training_rows)
-from sentiloom.session import fresh_dir
-from sentiloom.sources.tables import read_table, table_version
+                                    trained_model, training_rows, written)
+from sentiloom.session import table_dir
+from sentiloom.sources.tables import publish_table, read_table, table_version
 
 
 # -- training --------------------------------------------------------------
@@ -117,9 +117,7 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(features.bounded_broadcast(per_bucket, features.NUM_FEATURES), "bucket")
               .groupBy("post_id")
               .agg(F.sum(F.col("tf") * F.col("idf") * F.col("weight")).alias("score")))
-    path = fresh_dir(spark, "scores")
-    scores.write.parquet(path)
-    scores = spark.read.schema(scores.schema).parquet(path)
+    scores = written(scores, "scores")
     rows = eligible_rows(spark, data_dir).select("post_id", "received_at", "content")
     return (rows.join(scores, "post_id", "left")
             .select("post_id", "received_at", "content", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
@@ -209,10 +207,7 @@ def hourly_sentiment_backfill(spark: SparkSession, data_dir: str, out_dir: str |
     _, model = trained_model(spark, data_dir)
     scored = model_ops.classify(model, _eligible_with_hour(spark, data_dir))
     hourly = counts.hourly_sentiment_counts(scored)
-    path = out_dir or fresh_dir(spark, "timeline")
-    hourly.write.mode("overwrite").parquet(path)
-    return spark.read.schema("hour bigint, n_total bigint, n_positive bigint, n_negative bigint, "
-                             "n_neutral bigint").parquet(path)
+    return publish_table(hourly, out_dir or table_dir(spark, "timeline"))
 
 
 # -- subgradient-trained model, evaluated ----------------------------------

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sentiloom.functions.time import hour_label as hour_label_col
 from sentiloom.operators import counts, reports
 from sentiloom.schemas import COUNTER_COLUMNS
-from sentiloom.session import fresh_dir
-from sentiloom.sources.tables import read_table
+from sentiloom.session import fresh_dir, table_dir
+from sentiloom.sources.tables import publish_table, read_table
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,10 @@ def read_results(spark: SparkSession, data_dir: str, hour: int | None = None) ->
 def compact_batch_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the store into one row per hour and replace the compacted table.
 
-    Writing with overwrite makes a second compaction replace the first; the
-    compacted rows are themselves valid input, so compacting them again gives
-    the same table.
+    A second compaction replaces the first; the compacted rows are themselves valid input, so
+    compacting them again gives the same table.
     """
-    path = out_dir or fresh_dir(spark, "compacted-counts")
-    counts.compact_counts(_store(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.schema("hour bigint, n_total bigint, n_positive bigint, n_negative bigint, "
-                             "n_neutral bigint, n_batches bigint").parquet(path)
+    return publish_table(counts.compact_counts(_store(spark, data_dir)), out_dir or table_dir(spark, "compacted-counts"))
 
 
 def validate_batch_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -56,6 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The application's place for a table that later runs replace."""
+    return f"{checkpoint_root(spark)}/sentiloom/tables/{name}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/sentiloom/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,24 @@ def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path``: write a complete new version beside the old ones and read it.
+
+    Readers of ``published_table`` switch once the version is complete; a DataFrame of an
+    older version stays readable.  Old versions are left for the owner of the folder to remove.
+    """
+    version = f"{path}/version={time.time_ns()}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def published_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table at ``path``."""
+    complete = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(complete)
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+
+
 def with_stored_position(df: DataFrame, position_col: str = "n") -> DataFrame:
     """Add each row's 0-based position in the table's stored order.
 

@@ -104,3 +104,14 @@ def test_store_laws_on_odd_table(spark, data_root):
     assert totals == tuple(sum(r[i] for r in hourly) for i in range(1, 5))
     once = counts.compact_counts(store)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in counts.compact_counts(once).collect())
+
+
+def test_second_compaction_replaces_the_first(spark, sf0001, tmp_dir):
+    from sentiloom.plans import store_jobs
+    from sentiloom.sources.tables import published_table
+
+    first = store_jobs.compact_batch_counts(spark, sf0001, f"{tmp_dir}/compacted")
+    rows = sorted(map(tuple, first.collect()))
+    store_jobs.compact_batch_counts(spark, sf0001, f"{tmp_dir}/compacted")
+    assert sorted(map(tuple, published_table(spark, f"{tmp_dir}/compacted").collect())) == rows
+    assert sorted(map(tuple, first.collect())) == rows
