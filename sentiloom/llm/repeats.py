@@ -9,7 +9,9 @@ run, and runs are shuffled by their gram:
 * a run whose bytes all occurred in an earlier run is removed as a whole;
 * the few runs left, with one gram and different bytes, are compared by an enhanced suffix array
   of their surroundings.  Its common-prefix intervals are found with a stack, and those whose
-  occurrences differ in the byte before them are the maximal repeats.
+  occurrences differ in the byte before them are the maximal repeats;
+* a gram with more different surroundings than one suffix array should hold, such as the end of
+  a line that a third of all documents share, has its windows brought together one by one.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def runs(data: bytes, ends: np.ndarray, min_length: int) -> tuple[np.ndarray, np
     inside = np.ones(len(lowest) + min_length, bool)
     for end in ends:
         inside[max(0, end - min_length + 1):end] = False
-        new[min(end, len(new) - 1)] = True
+        new[end:end + 1] = True
     inside = inside[:len(lowest)]
     new[1:] |= inside[1:] != inside[:-1]
     first = np.flatnonzero(new)
@@ -86,6 +88,18 @@ def _joined(parts: list) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
 RUN = "gram long, bytes long, doc_id long, first int, last int, removed boolean"
 
 
+def _earliest_first(found: pd.DataFrame) -> pd.DataFrame:
+    """Runs in corpus order, all but the earliest of equal ones marked as removed.
+
+    A repeated row has its runs at the same places, which are not earlier: they count once.
+    """
+    found = found.sort_values(["doc_id", "first"], kind="stable").drop_duplicates(["gram", "bytes", "doc_id", "first"])
+    found["removed"] = found.duplicated(["gram", "bytes"])
+    # Removed runs are done: any gram will do, so they spread evenly.
+    found["gram"] = np.where(found["removed"], found["doc_id"] * 1_000_003 + found["first"], found["gram"])
+    return found
+
+
 def _all_runs(min_length: int):
     """Runs of whole texts.  Within a block only the earliest of equal runs travels as such."""
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,11 +113,7 @@ def _all_runs(min_length: int):
                 shift = begins[text] - np.concatenate([[0], ends])[text]
                 out = pd.DataFrame({"gram": gram, "bytes": code, "doc_id": doc_ids[text],
                                     "first": (first + shift).astype(np.int32), "last": (last + shift).astype(np.int32)})
-                out = out.sort_values(["doc_id", "first"], kind="stable")
-                out["removed"] = out.duplicated(["gram", "bytes"])
-                # Removed runs are done: any gram will do, so they spread evenly.
-                out["gram"] = np.where(out["removed"], out["doc_id"] * 1_000_003 + out["first"], out["gram"])
-                yield out
+                yield _earliest_first(out)
 
     return batches
 
@@ -120,7 +130,8 @@ def _repeated_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield held
             return
         yield frame[frame["removed"]]
-        frame = pd.concat([held, frame[~frame["removed"]]], ignore_index=True)
+        frame = pd.concat([held, frame[~frame["removed"]]], ignore_index=True).drop_duplicates(
+            ["gram", "bytes", "doc_id", "first"])
         if not len(frame):
             continue
         gram, code = frame["gram"].to_numpy(), frame["bytes"].to_numpy()
@@ -197,7 +208,7 @@ def _merged(doc_id: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFr
 def _compared(min_length: int, most: int = 1 << 20):
     """Spans of the surroundings, ordered by gram, that repeat an earlier one."""
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "first"], ignore_index=True)
+        frame = frame.drop_duplicates(["gram", "doc_id", "first", "around"]).sort_values(["doc_id", "first"], ignore_index=True)
         repeats = maximal_repeats(frame["around"].tolist(), frame["starts"].to_numpy(), min_length)
         text, offset = next(repeats)
         out = [np.empty((0, 2), np.int64)]
@@ -237,17 +248,58 @@ def _surroundings(min_length: int):
     return batches
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
-    """``doc_id, begin, end``: byte spans that cover exactly what repeats an earlier string."""
+def _single_windows(min_length: int, most: int = 1 << 18):
+    """Every window of the given runs as a run of its own, about ``most`` at a time."""
+    def marked(rows: list[tuple[int, int, int]]) -> Iterator[pd.DataFrame]:
+        code, doc_id, first = np.array(rows, np.int64).reshape(-1, 3).T
+        out = _earliest_first(pd.DataFrame({"gram": code, "bytes": code, "doc_id": doc_id, "first": first, "last": first}))
+        yield out[~out["removed"]]
+        done = out[out["removed"]]
+        joined = _merged(done["doc_id"].to_numpy(), done["first"].to_numpy(), done["first"].to_numpy() + min_length)
+        yield pd.DataFrame({"gram": joined["doc_id"] * 1_000_003 + joined["begin"], "bytes": 0, "doc_id": joined["doc_id"],
+                            "first": joined["begin"], "last": joined["end"] - min_length, "removed": True})
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple[int, int, int]] = []
+        for frame in frames:
+            for doc_id, text, found in zip(frame["doc_id"], frame["text"], frame["runs"]):
+                for run in found:
+                    for at in range(run["first"], min(run["last"], len(text) - min_length) + 1):
+                        digest = xxhash.xxh64_digest(text[at:at + min_length])
+                        rows.append((int.from_bytes(digest, "big", signed=True), doc_id, at))
+                    if len(rows) >= most:
+                        yield from marked(rows)
+                        rows = []
+        yield from marked(rows)
+
+    return batches
+
+
+def repeated_spans(docs: DataFrame, min_length: int = 100, most_runs: int = 10_000) -> DataFrame:
+    """``doc_id, begin, end``: byte spans that cover exactly what repeats an earlier string.
+
+    A suffix array takes in at most ``most_runs`` different surroundings of one gram.
+    """
+    def brought_together(found: DataFrame) -> DataFrame:
+        return found.repartition("gram").sortWithinPartitions("gram", "bytes", "doc_id", "first").mapInPandas(_repeated_runs, RUN)
+
+    def by_document(found: DataFrame) -> DataFrame:
+        return found.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("runs"))
+
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")
                         ).where(F.octet_length("text") >= min_length)
-    found = stored(texts.mapInPandas(_all_runs(min_length), RUN).repartition("gram")
-                   .sortWithinPartitions("gram", "bytes", "doc_id", "first").mapInPandas(_repeated_runs, RUN), "runs")
-    open_runs = found.where("not removed").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("runs"))
-    around = texts.join(open_runs, "doc_id").mapInPandas(
+    found = stored(brought_together(texts.mapInPandas(_all_runs(min_length), RUN)), "runs")
+    shared = found.where("not removed")
+    # Written tables have a known size: Spark sends them to all tasks if small, else it splits hot keys.
+    common = stored(shared.groupBy("gram").count().where(F.col("count") > most_runs).select("gram"), "common-grams")
+    crowded = stored(by_document(shared.join(common, "gram", "left_semi")), "crowded-runs")
+
+    around = texts.join(by_document(shared.join(common, "gram", "left_anti")), "doc_id").mapInPandas(
         _surroundings(min_length), "gram long, doc_id long, first int, starts int, around binary")
     compared = around.repartition("gram").sortWithinPartitions("gram").mapInPandas(_compared(min_length), SPAN)
-    whole = found.where("removed").select("doc_id", F.col("first").alias("begin"), (F.col("last") + min_length).alias("end"))
+    windows = brought_together(texts.join(crowded, "doc_id").mapInPandas(_single_windows(min_length), RUN))
+    whole = found.unionByName(windows).where("removed").select(
+        "doc_id", F.col("first").alias("begin"), (F.col("last") + min_length).alias("end"))
     return whole.unionByName(compared)
 
 
@@ -257,8 +309,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, carry: tuple[str, ...
     Columns named in ``carry`` follow as they are.
     Every byte covered by a ``min_length``-byte string that also starts earlier goes: in a
     document with a smaller doc_id, or earlier in the same one.  All strings are judged on the
-    input.  A null text is empty.  Rows that share a doc_id count as one document and lose the
-    same spans; rows without doc_id come first in order and are never cut.  Other columns are
+    input.  A null text is empty.  A repeated row repeats its result.  Different texts that share a
+    doc_id count as one document and lose the same spans; rows without doc_id come first in order and are never cut.  Other columns are
     ignored.
     """
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *carry]

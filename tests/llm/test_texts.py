@@ -198,6 +198,21 @@ def test_repeats_removed_exactly(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def covered_bytes(spans):
+    return {(r["doc_id"], at) for r in spans.collect() for at in range(r["begin"], r["end"])}
+
+
+@pytest.mark.parametrize("most_runs", [0, 3])
+def test_crowded_grams_lose_the_same_bytes(docs, most_runs):
+    assert covered_bytes(repeats.repeated_spans(docs, most_runs=most_runs)) == covered_bytes(repeats.repeated_spans(docs))
+
+
+@pytest.mark.parametrize("most_runs", [0, 10_000])
+def test_repeated_rows_keep_their_text(docs, most_runs):
+    twice = docs.unionByName(docs).repartition(3)
+    assert covered_bytes(repeats.repeated_spans(twice, most_runs=most_runs)) == covered_bytes(repeats.repeated_spans(docs))
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = repeats.maximal_repeats([b"xabcdy", b"zabcdw", b"qbcdv"], [6, 6, 5], 3)
     text, offset = next(found)
