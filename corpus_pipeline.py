@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents its predecessor kept, written as Parquet and read again, so a
-lost executor repeats one stage at most.
+lost executor repeats one stage at most.  The first stage numbers the rows, and all stages tell
+documents apart by that number: a doc_id may be null or shared by different texts.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm import contamination, packing, quality, repeats, simhash
 from sentiloom.llm.jobs import word_tokenizer
-from sentiloom.llm.tables import read, stored, without
+from sentiloom.llm.tables import ROW_ID, by_row, numbered, read, stored, without
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return without(docs, quality.judge(docs).where("not kept"))
+    rows = numbered(docs)
+    return without(rows, quality.judge(by_row(rows)).where("not kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows that share a doc_id are one document and stay together.
     """
-    return without(docs, simhash.near_duplicates(docs).where("not doc_id <=> component_id"))
+    copies = simhash.near_duplicates(docs).where("not doc_id <=> component_id").select(F.col("doc_id").alias("copy_id"))
+    return docs.join(stored(copies.distinct(), "rejected"), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,10 +39,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """
     cut, kept = F.col("n_removed") > 0, F.col("kept").cast("string")
     whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
-    return (repeats.remove_repeats(docs, carry=("lang", "source", "n_chars"))
+    rows = numbered(docs)
+    # As text a doc_id stays exact beside null ones.
+    named = by_row(rows.withColumn("given_id", F.col("doc_id").cast("string")))
+    return (repeats.remove_repeats(named, carry=("given_id", ROW_ID, "lang", "source", "n_chars"))
+            .withColumn("doc_id", F.col("given_id").cast("long"))
             .withColumn("text", F.when(cut, whole).otherwise(kept))
             .withColumn("n_chars", F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-            .where(~cut | F.col("text").rlike(r"\S")).select(docs.columns))
+            .where(~cut | F.col("text").rlike(r"\S")).select(rows.columns))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.llm.tables import without
+from sentiloom.llm.tables import by_row, numbered, without
 
 GAP = re.compile(r"[\W_]+")
 
@@ -121,4 +121,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found, all columns kept."""
-    return without(docs, find_contamination(docs, benchmark, **options))
+    rows = numbered(docs)
+    return without(rows, find_contamination(by_row(rows), benchmark, **options)).select(docs.columns)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sentiloom.session import fresh_dir
 
+ROW_ID = "_row_id"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -23,14 +25,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written ``ROW_ID`` of each row's own, in order of doc_id, nulls last.
+
+    A doc_id may be null or shared; the number tells such rows apart.  Rows that have one keep it.
+    """
+    if ROW_ID in docs.columns:
+        return docs
+    # The place in the input parts rows of a doc_id that is too common for one task.
+    placed = docs.withColumn(ROW_ID, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), ROW_ID)
+    return stored(placed.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Numbered ``docs`` with the row's number in place of doc_id, for operators that tell documents apart by it."""
+    return docs.withColumn("doc_id", F.col(ROW_ID))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``rejected``, all columns kept.
+    """The rows of numbered ``docs`` whose number is not among the doc_ids of ``rejected``, all columns kept.
 
-    The rejected ids are written first, so Spark knows their size: few are sent to every task
+    The rejected numbers are written first, so Spark knows their size: few are sent to every task
     and the texts stay where they are.
     """
-    ids = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+    return docs.join(stored(rejected.select(F.col("doc_id").alias(ROW_ID)).distinct(), "rejected"), ROW_ID, "left_anti").select(docs.columns)
 
 
 def interval_of(ends: Column, value: Column, most: int) -> Column:
