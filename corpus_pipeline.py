@@ -24,12 +24,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every group of near-duplicates.
-
-    Rows that share a doc_id are one document and stay together.
-    """
-    copies = simhash.near_duplicates(docs).where("not doc_id <=> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(stored(copies.distinct(), "rejected"), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    """Keeps one row of every group of near-duplicates: of those with the smallest doc_id the first."""
+    rows = numbered(docs)
+    return without(rows, simhash.near_duplicates(by_row(rows)).where("doc_id != component_id"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

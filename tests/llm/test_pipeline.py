@@ -35,3 +35,9 @@ def test_repeats_are_cut_from_the_row_that_holds_them(spark):
     rows = [(1, first), (BIG, second), (BIG, f"{third}{first}"), (None, f"{first}!")]
     assert kept(corpus_pipeline.without_repeats, frame(spark, rows)) == sorted(
         [(1, first), (BIG, second), (BIG, third), (None, "!")], key=str)
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = made_up(1), made_up(2)
+    rows = [(5, text)] * 7 + [(9, text), (None, text), (None, other), (None, other)]
+    assert kept(corpus_pipeline.one_of_each, frame(spark, rows)) == sorted([(5, text), (None, other)], key=str)
