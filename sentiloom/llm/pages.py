@@ -1,6 +1,6 @@
 """Main text of web pages, by a consensus of each host's pages.
 
-Pages of one host share templates.  Every page names the container that looks most like an
+Pages of one host share templates.  Every page names the container that holds its whole
 article, by its path of tags and classes with numbers masked; a host's pages vote, and all of
 them are extracted from the winning path.  One odd page is thereby read like its neighbours.
 """
@@ -28,6 +28,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 BLOCKS = CONTAINERS | {"address", "aside", "blockquote", "br", "dd", "dl", "dt", "figcaption", "figure", "footer", "form",
                        "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "nav", "ol", "p", "pre", "table", "tr", "ul"}
+ARTICLE, BODY = re.compile(r"(?:article|main)(?:\.|$)"), re.compile(r"body(?:\.|$)")
 JUNK = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
 # Words in class names, ids and roles of what surrounds an article.
 JUNK_NAME = re.compile(
@@ -82,16 +83,31 @@ def texts(page: str) -> Iterator[tuple[str, bool, str]]:
 
 
 def best_path(page: str) -> tuple[str, float]:
-    """The container path with most text of its own; links count against it, half of it for its parent."""
-    scores: defaultdict[str, float] = defaultdict(float)
+    """Path of the container that holds the whole article, and its text less that of its links.
+
+    The search starts at the container with most text of its own and climbs as long as more text
+    than links is added or nothing changes, so that a title, a lead or further sections beside it
+    are kept.  An enclosing article or main is always reached and never left; the body is taken
+    only for what it adds.
+    """
+    own: defaultdict[str, float] = defaultdict(float)
     for path, link, text in texts(page):
-        weight = len(text.strip()) * (-1 if link else 1)
-        if weight and path:
-            scores[path] += weight
-            scores[path.rpartition(">")[0]] += weight / 2
-    scores.pop("", None)
-    path = max(scores, key=lambda p: (scores[p], p), default="")
-    return path, max(0.0, scores.get(path, 0.0))
+        if path and (weight := len(text.strip())):
+            own[path] += -weight if link else weight
+    inside: defaultdict[str, float] = defaultdict(float)
+    for path, weight in own.items():
+        while path:
+            inside[path] += weight
+            path = path.rpartition(">")[0]
+    best = max(own, key=lambda p: (own[p], p), default="")
+    above = [best]
+    while outer := above[-1].rpartition(">")[0]:
+        above.append(outer)
+    marked = [i for i, p in enumerate(above) if ARTICLE.match(p.rpartition(">")[2])]
+    if marked:
+        above = above[marked[0]:marked[-1] + 1]
+    path = max(above, key=lambda p: (inside[p], not BODY.match(p.rpartition(">")[2]), -len(p)))
+    return path, max(0.0, inside[path])
 
 
 def extract(page: str, path: str | None) -> str:

@@ -22,6 +22,22 @@ def test_main_text(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_title_lead_and_all_sections_are_kept(spark):
+    long, short = "Long text. " * 200, "Short text. " * 20
+    head = "<h1>Title</h1><p>Lead</p>"
+    html = [f"<body><article>{head}<div class=content>{long}</div></article></body>",
+            f"<body><div class=post>{head}<div class=content>{long}</div></div></body>",
+            f"<body>{head}<div class=content>{long}</div></body>",
+            f"<body><article>{head}<section class=a>{long}</section><section class=b>{short}</section></article></body>",
+            f"<body><main>{head}<div class=a>{long}</div></main><div class=more>Other words</div></body>",
+            f"<body><div class=content>{head}{long}</div><div class=more><a href=/>Another page</a></div></body>"]
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(html)]
+    out = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    whole = f"Title Lead {long}".strip()
+    assert {r["page_id"]: r["text"] for r in out.collect()} == dict(enumerate(
+        [whole, whole, whole, f"{whole} {short}".strip(), whole, whole]))
+
+
 RULES = {"org/": "allow", "a.org/x": "block", "a.org/xy": "allow", "com/": "block"}
 
 
