@@ -12,13 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiloom.llm.tables import stored
+
 ORDERS = 6  # a character is predicted from up to five before it
-BITS = 16
 SMOOTHING = 4.0
 FOLDS = 5
+BLOCKED, ALLOWED, HELD_OUT = 1, 2, 2  # kinds of labelled URLs; held-out ones are two higher
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -40,74 +42,51 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return fits, verdict
 
 
-def slots(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of the URLs and every order: its slot and its context's slot; URL ends.
+def grams(rows: DataFrame) -> DataFrame:
+    """``row_id, kind, gram`` for every character of each ``url``: the character and the five before it, as one number.
 
-    A URL is preceded by blanks and closed by a line end, which is predicted as well.
+    A URL is preceded by zeros and closed by a line end, which is predicted as well.
     """
-    coded = [b"\0" * (ORDERS - 1) + u.encode("utf-8", "replace") + b"\n" for u in urls]
-    ends = np.cumsum([len(c) for c in coded])
-    symbols = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint64)
-    own = np.ones(len(symbols), bool)
-    for i in range(ORDERS - 1):
-        own[ends - [len(c) for c in coded] + i] = False
-    at = np.flatnonzero(own)
-    seen, context = [], np.full(len(at), 0x9E3779B97F4A7C15, np.uint64)
-    for order in range(ORDERS):
-        if order:
-            context = (context ^ (symbols[at - order] + np.uint64(1))) * np.uint64(0x100000001B3 + 2 * order)
-        gram = (context ^ ((symbols[at] + np.uint64(2)) << np.uint64(20))) * np.uint64(0xD6E8FEB86659FD93)
-        base = np.int64(order << BITS)
-        seen.append([base + (x >> np.uint64(64 - BITS)).astype(np.int64)
-                     for x in (gram, context * np.uint64(0xC2B2AE3D27D4EB4F))])
-    pairs = np.array(seen)
-    return pairs[:, 0], pairs[:, 1], np.cumsum([len(c) - ORDERS + 1 for c in coded])
-
-
-def count_grams(labelled: DataFrame) -> np.ndarray:
-    """Counts by kind (blocked, allowed), gram or context, and slot: a table of fixed size."""
-    size = ORDERS << BITS
-
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 2, size), np.int64)
         for frame in frames:
-            for kind in (0, 1):
-                urls = frame["url"][frame["allowed"] == bool(kind)].tolist()
-                if urls:
-                    grams, contexts, _ = slots(urls)
-                    counts[kind, 0] += np.bincount(grams.ravel(), minlength=size)
-                    counts[kind, 1] += np.bincount(contexts.ravel(), minlength=size)
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"slot": used, "n": counts.ravel()[used]})
-
-    table = np.zeros(4 * size, np.float32)
-    summed = labelled.select("url", "allowed").mapInPandas(batches, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    for row in summed.toLocalIterator():
-        table[row["slot"]] = row["n"]
-    return table.reshape(2, 2, size)
-
-
-def preference(counts: np.ndarray, urls: list[str]) -> np.ndarray:
-    """Log-likelihood per character under the allowed model less that under the blocked one."""
-    grams, contexts, ends = slots(urls)
-    logs = []
-    for kind in (0, 1):
-        chance = np.full(grams.shape[1], 1 / 256)
-        for order in range(ORDERS):  # each order leans on the one below as far as it has seen little
-            chance = (counts[kind, 0][grams[order]] + SMOOTHING * chance) / (counts[kind, 1][contexts[order]] + SMOOTHING)
-        logs.append(np.log(chance))
-    begins = np.concatenate([[0], ends[:-1]])
-    return np.add.reduceat(logs[1] - logs[0], begins) / (ends - begins)
-
-
-def _scored(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        return pd.Series(preference(shared.value, urls.tolist()) if len(urls) else [], dtype="float64")
-
-    return rows.withColumn("score", score("url"))
+            if len(frame):
+                coded = [b"\0" * (ORDERS - 1) + u.encode("utf-8", "replace") + b"\n" for u in frame["url"]]
+                sizes = np.array([len(c) for c in coded])
+                symbols = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
+                own = np.ones(len(symbols), bool)
+                for i in range(ORDERS - 1):
+                    own[np.cumsum(sizes) - sizes + i] = False
+                at = np.flatnonzero(own)
+                yield pd.DataFrame({c: np.repeat(frame[c].to_numpy(), sizes - ORDERS + 1) for c in ("row_id", "kind")}
+                                   | {"gram": sum(symbols[at - i] << 8 * i for i in range(ORDERS))})
+
+    return rows.select("row_id", "kind", "url").mapInPandas(batches, "row_id long, kind int, gram long")
+
+
+def preferences(found: DataFrame) -> DataFrame:
+    """``gram, learnt, full``: how much likelier allowed URLs go on with a gram's last character than blocked ones.
+
+    The logarithm is taken for models without the held-out URLs (``learnt``) and of all labelled
+    ones (``full``).  Counts are exact, and the table grows with the URLs.  No gram has more than
+    256 longer ones or characters to follow it, so no key of the joins is crowded.
+    """
+    kind = F.col("kind")
+    used = {"learnt_0": kind == BLOCKED, "learnt_1": kind == ALLOWED,
+            "full_0": kind.isin(BLOCKED, BLOCKED + HELD_OUT), "full_1": kind.isin(ALLOWED, ALLOWED + HELD_OUT)}
+    seen = stored(found.groupBy("gram").agg(*[F.count_if(of).alias(c) for c, of in used.items()]), "grams")
+    model = None
+    for order in range(ORDERS):  # each order leans on the one below as far as it has seen little
+        own = seen.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram")).agg(
+            *[F.sum(c).alias(c) for c in used])
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        own = own.withColumns({f"{c}_context": F.sum(c).over(context) for c in used})
+        if model is not None:
+            own = own.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))).join(
+                model.withColumnRenamed("gram", "shorter"), "shorter")
+        model = own.select("gram", *[((F.col(c) + SMOOTHING * (F.lit(1 / 256) if model is None else F.col(f"{c}_chance")))
+                                      / (F.col(f"{c}_context") + SMOOTHING)).alias(f"{c}_chance") for c in used])
+    return stored(model.select("gram", *[(F.ln(f"{m}_1_chance") - F.ln(f"{m}_0_chance")).alias(m) for m in ("learnt", "full")]),
+                  "gram-preferences")
 
 
 def threshold(held_out: DataFrame, step: float = 0.01) -> float:
@@ -136,10 +115,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     host, path = host_and_path(url)
     rows = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"))
     rule, ruled = fitting_rule(F.col("host"), F.col("path"), rules)
-    rows = rows.withColumn("rule", rule).withColumn("ruled", ruled)
-    labelled = rows.where("ruled is not null").select("url", (F.col("ruled") == "allow").alias("allowed"))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
-    least = threshold(_scored(labelled.where(held_out), count_grams(labelled.where(~held_out))))
-    return (_scored(rows, count_grams(labelled))
+    held_out = F.when(F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0, HELD_OUT).otherwise(0)
+    kind = F.when(F.col("ruled") == "allow", ALLOWED + held_out).when(F.col("ruled").isNotNull(), BLOCKED + held_out).otherwise(0)
+    rows = stored(rows.withColumn("rule", rule).withColumn("ruled", ruled).withColumn("kind", kind)
+                  .withColumn("row_id", F.monotonically_increasing_id()), "urls")
+    found = grams(rows)
+    # Rounded, because sums in another order differ in their last digits.
+    means = found.join(preferences(found), "gram").groupBy("row_id").agg(
+        *[F.round(F.avg(m), 12).alias(m) for m in ("learnt", "full")])
+    scored = stored(rows.join(stored(means, "scores"), "row_id"), "scored-urls")
+    least = threshold(scored.where(F.col("kind") > HELD_OUT).select(
+        F.col("learnt").alias("score"), (F.col("ruled") == "allow").alias("allowed")))
+    return (scored.withColumnRenamed("full", "score")
             .withColumn("verdict", F.coalesce("ruled", F.when(F.col("score") >= least, "allow").otherwise("block")))
             .select("page_id", "host", "path", "rule", "verdict", "score"))

@@ -1,6 +1,8 @@
 """Page extraction, URL rules and licences on small made-up inputs."""
 
+import math
 import random
+from collections import Counter
 
 from sentiloom.llm import licenses, pages, urls
 
@@ -66,6 +68,30 @@ def test_model_tells_held_out_urls_apart(spark):
     assert len(judged) == 200 and right > 180
 
 
+def test_scores_come_from_exact_counts(spark):
+    rng = random.Random(3)
+    labelled = [f"http://h.{end}/" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80)) for end in ("org", "com") for _ in range(1500)]
+    asked = ["http://h.net/" + url[13:40] for url in labelled[::300]]
+    counts = {".org": Counter(), ".com": Counter()}
+    for url in labelled:
+        padded = "\0" * 5 + url + "\n"
+        for i in range(5, len(padded)):
+            for order in range(6):
+                counts[url[8:12]].update([padded[i - order:i + 1], (padded[i - order:i],)])
+
+    def chance(count, gram):
+        lower = chance(count, gram[1:]) if len(gram) > 1 else 1 / 256
+        return (count[gram] + 4 * lower) / (count[gram[:-1],] + 4)
+
+    frame = spark.createDataFrame(list(enumerate(asked + labelled)), "page_id long, url string")
+    got = {r["page_id"]: r["score"] for r in urls.judge_urls(frame, {"org/": "allow", "com/": "block"}).where("rule is null").collect()}
+    assert len(got) == len(asked)
+    for i, url in enumerate(asked):
+        padded = "\0" * 5 + url + "\n"
+        logs = [math.log(chance(counts[".org"], g) / chance(counts[".com"], g)) for g in (padded[j - 5:j + 1] for j in range(5, len(padded)))]
+        assert abs(got[i] - sum(logs) / len(logs)) < 1e-9
+
+
 def test_licenses_are_found_or_inherited(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "some words"), (3, "a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
             (4, "a/y.py", "words\nLicensed under the Apache License, Version 2.0.\nmore"), (5, "z/q.py", None), (6, None, ""), (7, "top.py", "a licence to kill")]
