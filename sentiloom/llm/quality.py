@@ -71,9 +71,10 @@ def common_words(docs: DataFrame, per_language: int = 12, longest: int = 5) -> D
 def measure(docs: DataFrame, common: DataFrame, min_words: int, max_repeat_pct: int, window: int = 8) -> DataFrame:
     """Per document: word and line counts, the base rules, and both histograms as arrays of shares."""
     text = F.coalesce("text", F.lit(""))
-    bare = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    bare = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
     # Base rules count words between ASCII white space; an all-blank text has none.
-    words = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text")).withColumn(
+    known = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text")).join(common, "lang", "left")
+    words = known.withColumn(
         "words", F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, WORD_GAP)))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     words = words.withColumn("n_repeat_words", _repeated_words(F.col("words"), window)).withColumn("lines", lines).withColumns(
@@ -85,7 +86,7 @@ def measure(docs: DataFrame, common: DataFrame, min_words: int, max_repeat_pct:
     counts = _let(F.col("words"), lambda all_words: F.transform(
         "common", lambda w: F.size(all_words) - F.size(F.array_remove(all_words, w))))
     n_words = F.size("words").cast("long")
-    return (words.join(F.broadcast(common), "lang", "left")
+    return (words
             .select("doc_id", "lang", n_words.alias("n_words"), "word_chars", "n_symbols",
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     "n_repeat_words",
@@ -109,33 +110,31 @@ def divergence(p: Column, q: Column) -> Column:
 
 
 def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, max_distance: float = 0.06,
-          char_slack: float = 1.5, word_slack: float = 2.2, max_languages: int = 256) -> DataFrame:
+          char_slack: float = 1.5, word_slack: float = 2.2) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text, lang``) with its counts, distances and verdict.
 
     ``kept`` is false if a base rule fails or if either histogram lies farther from the
     language's than ``max_distance`` plus its slack over the square root of ``n_words``.  Texts
     under ``min_words`` words are never compared.  A null text has no words and fails the base rules; a null
-    language is a language of its own, and the ``max_languages`` most used ones have a
-    reference of their own.  A document without reference is judged by the base rules alone.
+    language is a language of its own.
     """
-    lang = F.coalesce("lang", F.lit(""))
-    used = docs.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    common = stored(common_words(docs).join(F.broadcast(used.select("lang")), "lang", "left_semi"), "common-words")
+    # The written tables' size is known: Spark sends them to all tasks if small, else it splits hot languages.
+    common = stored(common_words(docs), "common-words")
     measured = stored(measure(docs, common, min_words, max_repeat_pct), "quality")
     sound = measured.where(~F.col("base_failed"))
 
     def median(name: str, size: int) -> Column:
         return F.array(*[F.coalesce(F.percentile_approx(F.get(name, F.lit(i)), 0.5), F.lit(0.0)) for i in range(size)])
 
-    reference = (sound.join(F.broadcast(common.select("lang")), "lang", "left_semi").groupBy("lang")
-                 .agg(median("chars", len(CLASSES) + 1).alias("lang_chars"), median("common", 12).alias("lang_common")))
+    reference = stored(sound.groupBy("lang").agg(
+        median("chars", len(CLASSES) + 1).alias("lang_chars"), median("common", 12).alias("lang_common")), "languages")
     char_distance = divergence(F.col("chars"), F.col("lang_chars"))
     word_distance = divergence(_with_rest(F.col("common")),
                                _with_rest(F.slice("lang_common", F.lit(1), F.size("common"))))
     by_chance = 1 / F.sqrt("n_words")
     far = ((F.col("char_distance") > max_distance + char_slack * by_chance)
            | (F.col("word_distance") > max_distance + word_slack * by_chance))
-    return (measured.join(F.broadcast(reference), "lang", "left")
+    return (measured.join(reference, "lang", "left")
             .withColumn("char_distance", char_distance).withColumn("word_distance", word_distance)
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~F.coalesce(far, F.lit(False))))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

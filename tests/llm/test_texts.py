@@ -88,6 +88,15 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert {r["doc_id"] for r in quality.judge(frame).where("not kept").collect()} == {60, 61, 62}
 
 
+def test_quality_compares_documents_of_every_language(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(20)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(4)]
+    rows = [(10 * lang + i, text, f"x-{lang:03}") for lang in range(300) for i, text in enumerate([*texts, texts[0].upper()])]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r["doc_id"] for r in judged.where("not kept").collect()) == [10 * lang + 4 for lang in range(300)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
