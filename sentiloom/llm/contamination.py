@@ -45,27 +45,31 @@ def best_match(masks: dict[str, int], length: int, text: str) -> int:
 
 
 class ItemFinder:
-    """Looks for a block of benchmark items in one text after the other."""
+    """Looks for a block of benchmark items in one text after the other.
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    Items under ``min_chars`` characters are found as whole words without edits.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int):
         import ahocorasick
 
         self.items, self.pieces = [], ahocorasick.Automaton()
         for number, (item_id, text) in enumerate(items):
-            errors = int(len(text) * error_rate)
+            errors = int(len(text) * error_rate) if len(text) >= min_chars else 0
+            text = text if len(text) >= min_chars else f" {text} "
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << i
-            self.items.append((item_id, len(text), errors, masks))
+            self.items.append(((item_id, None if item_id is not None else number), len(text), errors, masks))
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
             for begin, end in zip(cuts, cuts[1:]):
                 self.pieces.get(text[begin:end], None) or self.pieces.add_word(text[begin:end], [])
                 self.pieces.get(text[begin:end]).append((number, end))
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
-        """Distance of each item that occurs within its error budget."""
-        text, found, tried = plain(text), {}, set()
+    def find(self, text: str) -> dict[tuple[int | None, int | None], int]:
+        """Distance of each item that occurs within its error budget, by its id and, without one, its place in the block."""
+        text, found, tried = f" {plain(text)} ", {}, set()
         for at, places in self.pieces.iter(text):
             for number, end in places:
                 start = at + 1 - end  # where the item begins if nothing before the piece was edited
@@ -79,11 +83,11 @@ class ItemFinder:
         return found
 
 
-def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct().toLocalIterator():
+    for row in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         text = plain(row["text"])
-        if len(text) >= min_chars:
+        if text:
             block.append((row["item_id"], text))
             size += len(text)
         if size >= block_chars:
@@ -98,8 +102,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float
 
     An item may differ by ``error_rate`` edits per character of its plain form.  Items are sent
     to the tasks in blocks of ``block_chars`` characters, one pass over the documents each, so
-    a benchmark of any size fits.  Null texts, empty ones and items under ``min_chars``
-    characters, which any text may hold by chance, match nothing.  Repeated rows are reported
+    a benchmark of any size fits.  Items under ``min_chars`` characters, which small
+    edits would turn into others, must occur as they are, as whole words.  Null and empty texts
+    match nothing.  An item without id is reported with a null one.  Repeated rows are reported
     again, repeated items once.  Other columns are ignored.
     """
     texts, context = docs.select("doc_id", "text").where("text is not null"), docs.sparkSession.sparkContext
@@ -108,15 +113,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float
         shared = context.broadcast(block)
 
         def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(shared.value, error_rate) if shared.value else None
+            finder = ItemFinder(shared.value, error_rate, min_chars) if shared.value else None
             for frame in frames:
                 rows = [(doc_id, item_id, distance) for doc_id, text in zip(frame["doc_id"], frame["text"])
-                        for item_id, distance in (finder.find(text).items() if finder else ())]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance"])
+                        for (item_id, _), distance in (finder.find(text).items() if finder else ())]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance"]).astype({"item_id": "Int64"})
 
         return texts.mapInPandas(batches, "doc_id long, item_id long, distance int")
 
-    return reduce(DataFrame.unionByName, map(search, _blocks(benchmark, min_chars, block_chars)))
+    return reduce(DataFrame.unionByName, map(search, _blocks(benchmark, block_chars)))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

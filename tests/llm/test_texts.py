@@ -246,6 +246,15 @@ def test_benchmark_items_found_with_edits(spark, docs, empty):
     assert contamination.find_contamination(frame, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_id_are_found(spark):
+    texts = ["So: what is the capital of France?", "what is the capital of frances", "the long item without an id of its own, here", "none"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (None, "A long item without an id of its own"), (None, "...")],
+                                      "item_id long, text string")
+    found = contamination.find_contamination(frame, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (2, None)}
+
+
 def test_edit_distance_to_substrings():
     rng = random.Random(3)
     for _ in range(300):
