@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.llm import bpe, contamination, packing, pages, quality, repeats, shards, simhash, urls
+from sentiloom.llm import bpe, contamination, mixing, packing, pages, quality, repeats, resampling, search, shards, simhash, urls
 from sentiloom.llm.tables import read
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -63,3 +63,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document after removing 100-byte strings seen earlier."""
     return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of all sources by weight takes each document."""
+    return mixing.mix(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
