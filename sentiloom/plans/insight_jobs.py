@@ -63,8 +63,9 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     Both models are saved and read back.  The posts whose sentiment changes are written, with
     both scores, to a table of their own.
     """
+    idf = features.fit_idf(features.with_terms(training_rows(spark, data_dir))).table.select("bucket", "idf")
     old = written(one_step_model(spark, data_dir).select("bucket", "idf", "weight"), "model-old")
-    new = written(old.select("bucket", "idf").join(sgd_weights(spark, data_dir), "bucket"), "model-new")
+    new = written(idf.join(sgd_weights(spark, data_dir), "bucket"), "model-new")
     compared = written(compare_models(eligible_rows(spark, data_dir), old, new), "compared-posts")
     written(compared.where("old_sentiment != new_sentiment"), "changed-posts")
     return compared.groupBy("old_sentiment", "new_sentiment").agg(F.count("*").alias("n_posts"))

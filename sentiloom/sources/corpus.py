@@ -74,16 +74,14 @@ def write_labeled_csv(corpus: DataFrame, path: str, compression: str | None = No
     writer.csv(path)
 
 
-def read_labeled_csv(spark: SparkSession, path: str, schema=CORPUS_SCHEMA,
-                     repartition: int | None = None) -> DataFrame:
+def read_labeled_csv(spark: SparkSession, path: str, schema=CORPUS_SCHEMA) -> DataFrame:
     """Read a plain or gzipped corpus CSV with a header under a declared schema.
 
     Quoted fields may hold commas, doubled quotes and LF or CR-LF line breaks.
-    A gzip file cannot be split, so one task reads it; pass ``repartition`` to
-    spread the rows before the expensive text work that follows.
+    One task reads each file, because neither gzip nor quoted line breaks allow
+    cutting it; the rows are then spread evenly for the expensive text work that follows.
     """
     reader = spark.read.schema(schema)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    df = reader.csv(path)
-    return df.repartition(repartition) if repartition else df
+    return reader.csv(path).hint("rebalance")

@@ -23,3 +23,11 @@ def test_round_trip(spark, tmp_dir, compression):
     back = corpus.read_labeled_csv(spark, f"{tmp_dir}/csv")
     assert back.schema == CORPUS_SCHEMA
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_whole_corpus_survives_plain_and_gzipped(spark, sf0001, tmp_dir):
+    rows = spark.read.schema(CORPUS_SCHEMA).parquet(f"{sf0001}/corpus_train.parquet")
+    for compression in (None, "gzip"):
+        corpus.write_labeled_csv(rows.coalesce(1), f"{tmp_dir}/{compression}", compression)
+        back = corpus.read_labeled_csv(spark, f"{tmp_dir}/{compression}")
+        assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)

@@ -1,12 +1,14 @@
 """Model comparison, cross-validation, word contributions and hashtags."""
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
 from sentiloom.operators import features, validation
 from sentiloom.operators import model as model_ops
-from sentiloom.plans import corpus_jobs, feed_jobs, insight_jobs
+from sentiloom.plans import corpus_jobs, feature_jobs, feed_jobs, insight_jobs, model_jobs
 from sentiloom.plans.common import trained_model, training_rows
 
 
@@ -49,6 +51,23 @@ def test_compared_models(spark):
     assert same.where("old_sentiment != new_sentiment").isEmpty()
 
 
+def test_compared_versions_are_the_trained_ones(spark, sf0001):
+    """The pairs of sentiments are those of the two weight tables, each applied on its own."""
+    weights = [{r.bucket: r.weight for r in job(spark, sf0001).collect()} for job in (
+        model_jobs.train_svm_one_step, model_jobs.train_svm_sgd)]
+    idf = {r.bucket: r.idf for r in feature_jobs.fit_idf(spark, sf0001).collect()}
+    rows = features.with_terms(feed_jobs.select_eligible_posts(spark, sf0001).select("content")
+                               .withColumn("rid", F.monotonically_increasing_id()))
+    scores = defaultdict(lambda: [0.0, 0.0])
+    for r in features.hashed_tf(rows, ["rid"], keep_empty=True).collect():
+        for i, own in enumerate(weights):
+            scores[r.rid][i] += own.get(r.bucket, 0.0) * idf.get(r.bucket, 0.0) * (r.tf or 0.0)
+    band = ["Negative", "Neutral", "Positive"]
+    expected = Counter(tuple(band[1 + (s > 0.3) - (s < -0.2)] for s in pair) for pair in scores.values())
+    got = {(r.old_sentiment, r.new_sentiment): r.n_posts for r in insight_jobs.compare_model_versions(spark, sf0001).collect()}
+    assert got == expected
+
+
 def test_cross_validation_and_thresholds(spark, sf0001):
     size = corpus_jobs.corpus_size(spark, sf0001).first().n_rows
     folds = insight_jobs.cross_validate_model(spark, sf0001).collect()
