@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentiloom.llm.tables import map_frames
+
 CHUNK = re.compile(r"[^ \t\n\r\f\v]+")
 
 
@@ -113,6 +115,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
                                 "n_tokens": [counter.count(t) for t in frame["text"]]})
 
     text = F.coalesce("text", F.lit(""))
-    counted = (docs.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-               .mapInPandas(batches, "doc_id long, n_bytes long, n_tokens long"))
+    counted = map_frames(docs.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes")),
+                         batches, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

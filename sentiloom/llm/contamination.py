@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.llm.tables import by_row, numbered, without
+from sentiloom.llm.tables import by_row, map_frames, numbered, without
 
 GAP = re.compile(r"[\W_]+")
 
@@ -119,7 +119,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float
                         for (item_id, _), distance in (finder.find(text).items() if finder else ())]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance"]).astype({"item_id": "Int64"})
 
-        return texts.mapInPandas(batches, "doc_id long, item_id long, distance int")
+        return map_frames(texts, batches, "doc_id long, item_id long, distance int")
 
     return reduce(DataFrame.unionByName, map(search, _blocks(benchmark, block_chars)))
 

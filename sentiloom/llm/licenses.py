@@ -1,8 +1,9 @@
 """Licence of every file in a source tree: from its own notice, else from the nearest directory.
 
-Notices and licence files are compared with templates by the cosine of their TF-IDF vectors,
-with document frequencies counted over all files.  A file without a notice inherits from the
-licence file in the nearest directory above it.
+The words around every sign of a licence are compared with known notices by the cosine of their
+TF-IDF vectors, with document frequencies counted over all files.  A notice of another version or
+variant is not a match, however close it is.  A file without a notice inherits from the licence
+file in the nearest directory above it.
 """
 
 from __future__ import annotations
@@ -16,60 +17,63 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.llm.tables import stored
-
-# Short notices and openings by which licences are recognised.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "Apache License Version 2.0, January 2004 terms and conditions for use, reproduction, and distribution"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU General Public License Version 3, 29 June 2007"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "proprietary": ["All rights reserved"],
-}
+from sentiloom.llm.license_texts import LICENSES
+from sentiloom.llm.tables import map_frames, stored
+
 WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
+# Words that only licence notices are made of; windows are laid around them.
+SIGNAL = re.compile(r"licen[cs]e|copying|gpl|rights|redistribution|permission|cc$|cc\d|unencumbered")
+# What tells licences of one family apart, beside the number that follows one of the second group.
+VARIANTS = {"affero", "lesser", "library", "nc", "nd", "neither", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike"}
+BEFORE_VERSION = {"attribution", "by", "cc", "gpl", "license", "licence", "v", "version"} | VARIANTS
 
 
 def _terms(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """Words and numbers, a closing .0 left out."""
+    return [w.removesuffix(".0") for w in WORD.findall(text.lower())]
 
 
-VOCABULARY = sorted({t for notices in TEMPLATES.values() for n in notices for t in _terms(n)})
-# A line is worth comparing if it has a word that only licence notices are made of.
-SIGNAL = re.compile(r"licen[cs]e|copying|copyright|rights reserved|redistribut|permission is|creative commons|\bCC BY", re.I)
+def _variant(words: list[str]) -> set[str]:
+    return {w for before, w in zip(["", *words], words) if w in VARIANTS or (w[0].isdigit() and before in BEFORE_VERSION)}
 
 
 class Matcher:
-    def __init__(self, frequency: dict[str, int], files: int):
-        self.idf = {t: math.log((files + 1) / (frequency.get(t, 0) + 1)) + 1 for t in VOCABULARY}
-        self.unknown = math.log(files + 1) + 1
-        self.templates = [(name, self.vector(n)) for name, notices in TEMPLATES.items() for n in notices]
-
-    def vector(self, text: str) -> dict[str, float]:
-        weights = {t: n * self.idf.get(t, self.unknown) for t, n in Counter(_terms(text)).items()}
+    """Compares the words around each signal with notices, TF-IDF weighted."""
+
+    def __init__(self, frequency: dict[str, int], files: int, licenses: dict[str, list[str]], min_cosine: float):
+        self.frequency, self.files, self.min_cosine = frequency, files, min_cosine
+        self.notices = []
+        for name, texts in licenses.items():
+            for words in map(_terms, texts):
+                places = [i for i, w in enumerate(words) if SIGNAL.match(w)]
+                self.notices.append((name, len(words), places[0], words[places[0]], self.vector(words), _variant(words)))
+
+    def vector(self, words: list[str]) -> dict[str, float]:
+        weights = {t: n * (math.log((self.files + 1) / (self.frequency.get(t, 0) + 1)) + 1) for t, n in Counter(words).items()}
         size = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / size for t, w in weights.items()}
 
-    def best(self, text: str) -> tuple[float, str]:
-        """Highest cosine over the notices in the text, and the licence it belongs to."""
-        found = (0.0, "")
-        for line in text.splitlines() if SIGNAL.search(text) else ():
-            if SIGNAL.search(line):
-                own = self.vector(line)
-                found = max(found, *((sum(w * own.get(t, 0.0) for t, w in v.items()), name) for name, v in self.templates))
-        return found
-
-
-def _document_frequency(files: DataFrame) -> tuple[dict[str, int], int]:
-    known = set(VOCABULARY)
+    def best(self, text: str) -> tuple[float, str | None]:
+        """Cosine and licence of the longest notice in the text, the closest and then the first one if several are as long."""
+        words, found = _terms(text), (0, 0.0, None)
+        for at in [i for i, w in enumerate(words) if SIGNAL.match(w)]:
+            for name, length, before, signal, notice, variant in self.notices:
+                # The window lies as the notice does around its first signal; it may run over line breaks.
+                if words[at] != signal or at < before:
+                    continue
+                window = words[at - before:at - before + length]
+                if variant != _variant(window):
+                    continue
+                own = self.vector(window)
+                cosine = sum(w * own.get(t, 0.0) for t, w in notice.items())
+                if cosine >= self.min_cosine and (length, cosine) > found[:2]:
+                    found = (length, cosine, name)
+        return found[1:]
+
+
+def _document_frequency(files: DataFrame, licenses: dict[str, list[str]]) -> tuple[dict[str, int], int]:
+    known = {t for texts in licenses.values() for text in texts for t in _terms(text)}
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
@@ -85,26 +89,27 @@ def _document_frequency(files: DataFrame) -> tuple[dict[str, int], int]:
     return counts, counts.pop("", 0)
 
 
-def scan_licenses(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, licenses: dict[str, list[str]] = LICENSES, min_cosine: float = 0.8) -> DataFrame:
     """``doc_id, path, license, cosine, origin`` for each row of ``files`` (``doc_id, path, text``).
 
     ``origin`` is ``own`` for a notice in the file itself, ``inherited`` for the licence file of
     the nearest directory at or above it, and null, with a null licence, if there is neither.
-    Whole texts are searched.  A null text has no notice; a null path is a directory of its own
+    ``licenses`` maps names to notices, each with one of the words in ``SIGNAL``.  Whole texts are
+    searched, and the longest notice in a file decides.  A null text has no notice; a null path is a directory of its own
     with nothing to inherit.  Of several licence files in a directory the best match counts, then
     the name that sorts last.  Repeated rows repeat; other columns are ignored.
     """
-    frequency, number = _document_frequency(files)
+    frequency, number = _document_frequency(files, licenses)
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = Matcher(frequency, number)
+        matcher = Matcher(frequency, number, licenses, min_cosine)
         for frame in frames:
             best = [matcher.best(t) for t in frame["text"]]
             yield frame[["doc_id", "path"]].assign(
-                license=[name if cosine >= min_cosine else None for cosine, name in best], cosine=[c for c, _ in best])
+                license=[name for _, name in best], cosine=[c for c, _ in best])
 
-    own = stored(files.select("doc_id", "path", F.coalesce("text", F.lit("")).alias("text"))
-                 .mapInPandas(batches, "doc_id long, path string, license string, cosine double")
+    own = stored(map_frames(files.select("doc_id", "path", F.coalesce("text", F.lit("")).alias("text")), batches,
+                            "doc_id long, path string, license string, cosine double")
                  .withColumn("dir", F.regexp_replace("path", "/?[^/]*$", "")), "licenses")
     given = (own.where(F.col("license").isNotNull() & F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE))
              .groupBy("dir").agg(F.max(F.struct("cosine", "license")).alias("given")))

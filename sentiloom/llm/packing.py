@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiloom.llm.bpe import CHUNK, WordMemory
-from sentiloom.llm.tables import interval_of, stored
+from sentiloom.llm.encoding import TextEncoder
+from sentiloom.llm.tables import interval_of, map_frames, stored
 
 Filling = tuple[int, ...]  # lengths placed in one sequence, longest first
 
@@ -75,9 +75,13 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]
 
 
 class BinCompletion:
-    """Depth-first search for a packing that wastes less than the best one known."""
+    """Depth-first search for a packing that wastes less than the best one known.
 
-    def __init__(self, counts: dict[int, int], capacity: int, width: int = 3, tries: int = 48):
+    At each place of a filling the ``width`` longest lengths that fit are tried, and ``tries``
+    fillings around each largest length; without these limits (None) the search is exhaustive.
+    """
+
+    def __init__(self, counts: dict[int, int], capacity: int, width: int | None = 3, tries: int | None = 48):
         self.counts, self.capacity, self.width, self.tries = dict(counts), capacity, width, tries
         self.lengths = sorted(counts)
 
@@ -93,8 +97,8 @@ class BinCompletion:
 
     def extend(self, taken: Filling, room: int) -> Iterator[tuple[int, Filling]]:
         """Maximal fillings around ``taken`` with their waste; an exact fit dominates all others."""
-        free = [x for x in self.lengths[:bisect_right(self.lengths, min(room, taken[-1]))][-self.width - len(taken):]
-                if taken.count(x) < self.counts[x]][-self.width:]
+        free = [x for x in self.lengths[:bisect_right(self.lengths, min(room, taken[-1]))][-(self.width or len(self.lengths)) - len(taken):]
+                if taken.count(x) < self.counts[x]][-(self.width or len(self.lengths)):]
         if not free:
             yield room, taken
         elif free[-1] == room:
@@ -114,7 +118,7 @@ class BinCompletion:
                 kept.append((waste, filling))
         return iter(kept)
 
-    def search(self, allowed: int, budget: int) -> tuple[list[tuple[Filling, int]] | None, int]:
+    def search(self, allowed: int, budget: float) -> tuple[list[tuple[Filling, int]] | None, float]:
         """A packing wasting at most ``allowed`` tokens, if one is found, and the budget left."""
         path: list[tuple[Filling, int, int]] = []
         open_choices = [self.choices()]
@@ -141,57 +145,62 @@ class BinCompletion:
         return None, budget
 
 
-def pack_lengths(counts: dict[int, int], capacity: int, budget: int = 10_000) -> list[tuple[Filling, int]]:
-    """Fillings and their numbers of sequences that use up ``counts`` exactly."""
+def pack_lengths(counts: dict[int, int], capacity: int, budget: float = 10_000, width: int | None = 3,
+                 tries: int | None = 48) -> list[tuple[Filling, int]]:
+    """Fillings and their numbers of sequences that use up ``counts`` exactly.
+
+    The search takes at most ``budget`` steps.  With an infinite one, and neither ``width`` nor
+    ``tries``, no packing has fewer sequences.
+    """
     if not counts:
         return []
     best, bound = best_fit(counts, capacity), lower_bound(counts, capacity)
     total = sum(length * n for length, n in counts.items())
     while (sequences := sum(n for _, n in best)) > bound and budget > 0:
         # The last sequence of a packing may stay partly empty; one sequence less bounds the waste.
-        better, budget = BinCompletion(counts, capacity).search((sequences - 1) * capacity - total, budget)
-        best = better or best
+        better, budget = BinCompletion(counts, capacity, width, tries).search((sequences - 1) * capacity - total, budget)
+        if better is None:
+            break
+        best = better
     return best
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
-                 with_ids: bool = True) -> DataFrame:
+                 with_ids: bool = True, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Token ids of each document followed by ``end_id``, cut into pieces of at most ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids`` (little-endian
-    unsigned 32-bit).  The ids are the tokenizer library's; each white-space delimited chunk is
-    encoded once and remembered.  A null text is empty and gives the end id alone.
+    Returns ``keys`` as they are, ``piece, start, length, ids_crc32`` and, if asked for, ``ids``
+    (little-endian unsigned 32-bit).  The ids are the tokenizer library's.  A null text is empty
+    and gives the end id alone.
     """
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_file(tokenizer_path)
-        known = WordMemory(lambda chunk: np.array(
-            library.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        encoder = TextEncoder(tokenizer_path)
         end, size = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
         for frame in frames:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = b"".join(map(known.__getitem__, CHUNK.findall(text))) + end
+            for row, text in enumerate(frame["text"]):
+                ids = encoder.ids(text) + end
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at:at + size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])[names]
+                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+            out = pd.DataFrame(rows, columns=["row", *names])
+            yield pd.concat([frame[list(keys)].iloc[out["row"]].reset_index(drop=True), out], axis=1)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(batches, schema)
+    names = ["piece", "start", "length", "ids_crc32", "ids"]
+    schema = "piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    given = ", ".join(f"`{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)
+    return map_frames(docs.select(*keys, F.coalesce("text", F.lit("")).alias("text")), batches, f"{given}, {schema}")
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, budget: int = 10_000, salts: int = 64) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, budget: int = 10_000, salts: int = 64, key: str = "doc_id") -> DataFrame:
     """``pieces`` (``doc_id, piece, length`` and more) with ``sequence_id`` and ``offset``.
 
     Lengths run from 1 to ``capacity``.  The histogram (at most ``capacity`` rows) is all the
-    driver sees.  Ranks within a length are counted per salt, so a length that holds most rows
-    is spread over many tasks.  Repeated rows are packed each on its own.
+    driver sees; the plan sent to the tasks has a row per length and an entry per filling.  Ranks within a length are counted per salt, so a length that holds most rows
+    is spread over many tasks by ``key``, which tells documents apart.  Repeated rows are packed each on its own.
     """
     spark = pieces.sparkSession
-    pieces = stored(pieces, "pieces").withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
+    pieces = stored(pieces, "pieces").withColumn("salt", F.pmod(F.xxhash64(key, "piece"), F.lit(salts)))
     groups = {(r["length"], r["salt"]): r["count"] for r in pieces.groupBy("length", "salt").count().collect()}
     counts: Counter[int] = Counter()
     first = []
@@ -216,7 +225,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, budget: int = 10_000, salts: i
         "length long, ends array<long>, places array<struct<begin: long, copies: long, sequence: long, offset: long>>")
     starts = spark.createDataFrame(first, "length long, salt long, before long")
 
-    order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
+    order = Window.partitionBy("length", "salt").orderBy(key, "piece")
     ranked = (pieces.withColumn("in_salt", F.row_number().over(order) - 1)
               .join(F.broadcast(starts), ["length", "salt"])
               .withColumn("rank", F.col("before") + F.col("in_salt"))

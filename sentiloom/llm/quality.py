@@ -3,13 +3,15 @@
 The references are measured on the corpus itself: for every language tag, the median share of
 each character class and of each common word over all documents that pass the base rules.  A
 document is compared with its own language's reference by Jensen-Shannon distance, which is 0
-for equal and 1 for disjoint histograms.  A short text strays farther by chance, by about one
-over the square root of its words, and is allowed to.  Everything is built from DataFrame
-functions.
+for equal and 1 for disjoint histograms.  The character classes of a language with few documents,
+which would be their own reference, are compared with those of the whole corpus.  A short text
+strays farther by chance, and is allowed what one in a thousand texts of its length exceeds.
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -109,14 +111,25 @@ def divergence(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)))
 
 
+def by_chance(bins: int, deviations: float = 3.09) -> float:
+    """How far a text of one word strays from its own distribution over ``bins`` bins.
+
+    The distance falls with the root of the words.  Its square times 8 ln 2 times the words follows the chi-square
+    law, here at 3.09 standard deviations (one in a thousand) by Wilson and Hilferty's formula.
+    """
+    free = bins - 1
+    return math.sqrt(free * (1 - 2 / (9 * free) + deviations * math.sqrt(2 / (9 * free))) ** 3 / (8 * math.log(2)))
+
+
 def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, max_distance: float = 0.06,
-          char_slack: float = 1.5, word_slack: float = 2.2) -> DataFrame:
+          few: int = 5) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text, lang``) with its counts, distances and verdict.
 
-    ``kept`` is false if a base rule fails or if either histogram lies farther from the
-    language's than ``max_distance`` plus its slack over the square root of ``n_words``.  Texts
-    under ``min_words`` words are never compared.  A null text has no words and fails the base rules; a null
-    language is a language of its own.
+    ``kept`` is false if a base rule fails or if the character classes, the common words or their
+    common share lie farther from the language's than ``max_distance`` plus what is due to chance.
+    A language has a reference of its own for character classes from ``few`` sound documents on.  Texts
+    under ``min_words`` words are never compared.  A null text has no words and fails the base
+    rules; a null language is a language of its own.
     """
     # The written tables' size is known: Spark sends them to all tasks if small, else it splits hot languages.
     common = stored(common_words(docs), "common-words")
@@ -126,16 +139,24 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, max_di
     def median(name: str, size: int) -> Column:
         return F.array(*[F.coalesce(F.percentile_approx(F.get(name, F.lit(i)), 0.5), F.lit(0.0)) for i in range(size)])
 
+    def whole(shares: Column) -> Column:
+        """Medians don't add up to 1 by themselves."""
+        total = F.aggregate(shares, F.lit(0.0), lambda a, x: a + x)
+        return F.transform(shares, lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
+
+    overall = sound.agg(median("chars", len(CLASSES) + 1).alias("chars")).first()["chars"]
     reference = stored(sound.groupBy("lang").agg(
-        median("chars", len(CLASSES) + 1).alias("lang_chars"), median("common", 12).alias("lang_common")), "languages")
-    char_distance = divergence(F.col("chars"), F.col("lang_chars"))
-    word_distance = divergence(_with_rest(F.col("common")),
-                               _with_rest(F.slice("lang_common", F.lit(1), F.size("common"))))
-    by_chance = 1 / F.sqrt("n_words")
-    far = ((F.col("char_distance") > max_distance + char_slack * by_chance)
-           | (F.col("word_distance") > max_distance + word_slack * by_chance))
+        F.count("*").alias("n"), median("chars", len(CLASSES) + 1).alias("own_chars"), median("common", 12).alias("lang_common"))
+        .select("lang", "lang_common", whole(F.when(F.col("n") < few, F.lit(overall)).otherwise(F.col("own_chars"))).alias("lang_chars")),
+        "languages")
+    common_share, lang_share = (F.slice(_with_rest(F.col(c)), F.lit(-1), F.lit(1)) for c in ("common", "lang_common"))
+    distances = {
+        "char_distance": (divergence(F.col("chars"), F.col("lang_chars")), by_chance(len(CLASSES) + 1)),
+        "word_distance": (divergence(_with_rest(F.col("common")), _with_rest(F.slice("lang_common", F.lit(1), F.size("common")))), by_chance(13)),
+        "share_distance": (divergence(_with_rest(common_share), _with_rest(lang_share)), by_chance(2))}
+    far = reduce(lambda a, b: a | b, [F.col(name) > max_distance + slack / F.sqrt("n_words") for name, (_, slack) in distances.items()])
     return (measured.join(reference, "lang", "left")
-            .withColumn("char_distance", char_distance).withColumn("word_distance", word_distance)
+            .withColumns({name: distance for name, (distance, _) in distances.items()})
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~F.coalesce(far, F.lit(False))))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "char_distance", "word_distance"))
+                    "base_failed", "kept", *distances))

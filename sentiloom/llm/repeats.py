@@ -16,6 +16,7 @@ run, and runs are shuffled by their gram:
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.llm.tables import stored
+from sentiloom.llm.tables import map_frames, stored
 
 GRAM = 32
 BLOCK = 1 << 21  # bytes looked at together
@@ -249,10 +250,13 @@ def _surroundings(min_length: int):
 
 
 def _single_windows(min_length: int, most: int = 1 << 18):
-    """Every window of the given runs as a run of its own, about ``most`` at a time."""
-    def marked(rows: list[tuple[int, int, int]]) -> Iterator[pd.DataFrame]:
-        code, doc_id, first = np.array(rows, np.int64).reshape(-1, 3).T
-        out = _earliest_first(pd.DataFrame({"gram": code, "bytes": code, "doc_id": doc_id, "first": first, "last": first}))
+    """Every window of the given runs as a run of its own, about ``most`` at a time.
+
+    Its gram and its bytes are the halves of one 128-bit hash.
+    """
+    def marked(rows: list[tuple[int, int, int, int]]) -> Iterator[pd.DataFrame]:
+        gram, code, doc_id, first = np.array(rows, np.int64).reshape(-1, 4).T
+        out = _earliest_first(pd.DataFrame({"gram": gram, "bytes": code, "doc_id": doc_id, "first": first, "last": first}))
         yield out[~out["removed"]]
         done = out[out["removed"]]
         joined = _merged(done["doc_id"].to_numpy(), done["first"].to_numpy(), done["first"].to_numpy() + min_length)
@@ -260,13 +264,12 @@ def _single_windows(min_length: int, most: int = 1 << 18):
                             "first": joined["begin"], "last": joined["end"] - min_length, "removed": True})
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows: list[tuple[int, int, int]] = []
+        rows: list[tuple[int, int, int, int]] = []
         for frame in frames:
             for doc_id, text, found in zip(frame["doc_id"], frame["text"], frame["runs"]):
                 for run in found:
                     for at in range(run["first"], min(run["last"], len(text) - min_length) + 1):
-                        digest = xxhash.xxh64_digest(text[at:at + min_length])
-                        rows.append((int.from_bytes(digest, "big", signed=True), doc_id, at))
+                        rows.append((*struct.unpack(">qq", xxhash.xxh3_128_digest(text[at:at + min_length])), doc_id, at))
                     if len(rows) >= most:
                         yield from marked(rows)
                         rows = []
@@ -303,10 +306,12 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, most_runs: int = 10_0
     return whole.unionByName(compared)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 100, carry: tuple[str, ...] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """Each row's ``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, the bytes left of its text.
 
-    Columns named in ``carry`` follow as they are.
+    Columns named in ``carry`` follow as they are.  With ``whole_characters`` a character that
+    loses some of its bytes loses all.
     Every byte covered by a ``min_length``-byte string that also starts earlier goes: in a
     document with a smaller doc_id, or earlier in the same one.  All strings are judged on the
     input.  A null text is empty.  A repeated row repeats its result.  Different texts that share a
@@ -325,6 +330,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, carry: tuple[str, ...
                 for begin, end in sorted((s["begin"], min(s["end"], len(text))) for s in (spans if spans is not None else [])):
                     if end <= max(reached, begin):
                         continue
+                    while whole_characters and text[begin] & 0xC0 == 0x80:
+                        begin -= 1
+                    while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:
+                        end += 1
                     if begin > reached:
                         kept.append(text[at:begin])
                         n_spans += 1
@@ -338,4 +347,4 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, carry: tuple[str, ...
     spans = stored(repeated_spans(docs, min_length), "spans").groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans"))
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *carry)
-            .join(spans, "doc_id", "left").mapInPandas(batches, schema))
+            .join(spans, "doc_id", "left").transform(map_frames, batches, schema))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.llm.components import connected_components
-from sentiloom.llm.tables import stored
+from sentiloom.llm.tables import map_frames, stored
 
 SINGLE = 64
 # What a variant turns: nothing, one bit, or two bits of the same half.
@@ -59,8 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "print": [fingerprint(t, shingle) for t in frame["text"]]})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        batches, "doc_id long, print long")
+    return map_frames(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), batches, "doc_id long, print long")
 
 
 def _meetings(max_bits: int):
@@ -100,7 +99,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     every = len(TURNED) - 1 if max_bits == 3 else SINGLE
     turned = F.when(F.bit_count("print") % 2 == 1, F.sequence(F.lit(1), F.lit(every))).otherwise(
         F.sequence(F.lit(0), F.lit(SINGLE)))
-    variants = prints.select("print", F.explode(turned).alias("turned")).select(
+    # A print becomes hundreds of rows, so even a small table is spread over all tasks first.
+    spread = prints.select("print").repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    variants = spread.select("print", F.explode(turned).alias("turned")).select(
         F.col("print").bitwiseXOR(F.get(F.lit(TURNED), F.col("turned"))).alias("variant"), "turned")
     return variants.repartition("variant").sortWithinPartitions("variant").mapInPandas(
         _meetings(max_bits), "u long, v long")

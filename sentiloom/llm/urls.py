@@ -1,8 +1,9 @@
 """Allowing or blocking pages by their URL: host rules first, a character model for the rest.
 
 The URLs that rules decide teach two smoothed Markov models, one of allowed and one of blocked
-URLs.  A URL no rule fits goes to the model that explains it better per character, beyond a
-threshold set on labelled URLs that the models have not seen.
+URLs.  They read neither the host nor the start of the path that the rule asks for, else they
+would only learn the rules.  A URL no rule fits goes to the model that explains it better per
+character, beyond a threshold set on labelled URLs of hosts that the models have not seen.
 """
 
 from __future__ import annotations
@@ -115,9 +116,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     host, path = host_and_path(url)
     rows = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"))
     rule, ruled = fitting_rule(F.col("host"), F.col("path"), rules)
-    held_out = F.when(F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0, HELD_OUT).otherwise(0)
+    held_out = F.when(F.pmod(F.xxhash64("host"), F.lit(FOLDS)) == 0, HELD_OUT).otherwise(0)
     kind = F.when(F.col("ruled") == "allow", ALLOWED + held_out).when(F.col("ruled").isNotNull(), BLOCKED + held_out).otherwise(0)
+    # What a rule has looked at is left out: scheme, host and the start of the path, at least its first slash.
+    asked = F.greatest(F.char_length(F.regexp_extract("rule", "/.*", 0)), F.lit(1))
+    before = F.when(F.col("host") != "", F.instr("url", "://") + 2 + F.char_length("host") + F.coalesce(asked, F.lit(1))).otherwise(0)
     rows = stored(rows.withColumn("rule", rule).withColumn("ruled", ruled).withColumn("kind", kind)
+                  .withColumn("url", F.substr("url", before + 1))
                   .withColumn("row_id", F.monotonically_increasing_id()), "urls")
     found = grams(rows)
     # Rounded, because sums in another order differ in their last digits.

@@ -2,9 +2,10 @@
 
 import math
 import random
+import time
 from collections import Counter
 
-from sentiloom.llm import licenses, pages, urls
+from sentiloom.llm import license_texts, licenses, pages, urls
 
 ARTICLE = "<h1>Title</h1><p>First &amp; <b>bold</b>ly<br>said.<p>Second\n  part &eacute;nd of a rather long text.</p>"
 PAGE = ("<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class=has-sidebar><nav><a href=/>Home</a></nav>"
@@ -40,6 +41,25 @@ def test_title_lead_and_all_sections_are_kept(spark):
         [whole, whole, whole, f"{whole} {short}".strip(), whole, whole]))
 
 
+def test_wrappers_named_like_surroundings_keep_the_article():
+    article, around = "<h1>Title</h1><p>" + "Long text. " * 30 + "</p>", "<div id=comments>" + "A reader writes. " * 99 + "</div>"
+    for wrapper in ("<form>%s</form>", "<div class='container has-sidebar'><article>%s</article></div>", "<div class='page with-header'>%s</div>",
+                    "<div class=search-results><article>%s</article><div class=sidebar>Other words</div></div>"):
+        page = f"<body><nav><a href=/>Home</a></nav>{wrapper % article}{around}</body>"
+        assert pages.extract(page, None) == "Title " + ("Long text. " * 30).strip()
+        assert pages.extract(page, pages.best_path(page)[0]) == "Title " + ("Long text. " * 30).strip()
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for part in ("<div>", '<p "', "<b>", "</i><div>", "<a ='", "<div class='a' ", "<b><p></p>"):
+        seconds = []
+        for copies in (20_000, 160_000):
+            begin = time.process_time()
+            pages.extract(part * copies + "text", None)
+            seconds.append(time.process_time() - begin)
+        assert seconds[1] < 30 * seconds[0] + 0.5, part  # eight times the length; 64 times would be its square
+
+
 RULES = {"org/": "allow", "a.org/x": "block", "a.org/xy": "allow", "com/": "block"}
 
 
@@ -68,13 +88,27 @@ def test_model_tells_held_out_urls_apart(spark):
     assert len(judged) == 200 and right > 180
 
 
+def test_words_decide_and_not_what_the_rules_look_at(spark):
+    rng = random.Random(4)
+
+    def path(words):
+        return "-".join(rng.choices(words, k=3)) + f"-{rng.randint(1, 999)}"
+
+    good, bad = ["news", "story", "science"], ["casino", "win", "pills"]
+    rows = [f"http://h{i % 9}.good.org/{path(good)}" for i in range(300)] + [f"http://h{i % 9}.bad.com/fr/{path(bad)}" for i in range(300)]
+    rows += [f"http://other.com/fr/{path(good)}" for _ in range(50)] + [f"http://other.org/{path(bad)}" for _ in range(50)]
+    frame = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(rows)], "page_id long, url string, rule string, score string")
+    judged = urls.judge_urls(frame, {"good.org/": "allow", "bad.com/fr/": "block"}).where("rule is null").collect()
+    assert len(judged) == 100 and sum((r["verdict"] == "allow") == (r["page_id"] < 650) for r in judged) > 95
+
+
 def test_scores_come_from_exact_counts(spark):
     rng = random.Random(3)
     labelled = [f"http://h.{end}/" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80)) for end in ("org", "com") for _ in range(1500)]
     asked = ["http://h.net/" + url[13:40] for url in labelled[::300]]
     counts = {".org": Counter(), ".com": Counter()}
     for url in labelled:
-        padded = "\0" * 5 + url + "\n"
+        padded = "\0" * 5 + url[13:] + "\n"  # without scheme, host and the rule's slash
         for i in range(5, len(padded)):
             for order in range(6):
                 counts[url[8:12]].update([padded[i - order:i + 1], (padded[i - order:i],)])
@@ -87,7 +121,7 @@ def test_scores_come_from_exact_counts(spark):
     got = {r["page_id"]: r["score"] for r in urls.judge_urls(frame, {"org/": "allow", "com/": "block"}).where("rule is null").collect()}
     assert len(got) == len(asked)
     for i, url in enumerate(asked):
-        padded = "\0" * 5 + url + "\n"
+        padded = "\0" * 5 + url[13:] + "\n"
         logs = [math.log(chance(counts[".org"], g) / chance(counts[".com"], g)) for g in (padded[j - 5:j + 1] for j in range(5, len(padded)))]
         assert abs(got[i] - sum(logs) / len(logs)) < 1e-9
 
@@ -100,3 +134,24 @@ def test_licenses_are_found_or_inherited(spark):
     assert out == {1: ("MIT", "own"), 2: ("CC-BY-NC-4.0", "inherited"), 3: ("CC-BY-NC-4.0", "own"), 4: ("Apache-2.0", "own"),
                    5: (None, None), 6: (None, None), 7: (None, None)}
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
+def test_versions_and_variants_are_told_apart():
+    matcher = licenses.Matcher({}, 100, license_texts.LICENSES, 0.8)
+    bsd = """Copyright (c) 2019, Somebody. All rights reserved.
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+           following disclaimer in the documentation and/or other materials provided with the distribution.
+        %s
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products."
+    cases = {
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-XY 5.0": None,
+        "GNU General Public License, version 2": "GPL-2.0", "GNU General Public License, version 4": None,
+        "# GNU Lesser\n# General Public License v3": "LGPL-3.0",
+        "x=1;" * 200 + "/* Released under the MIT license */" + "y=2;" * 200: "MIT", bsd % "": "BSD-2-Clause", bsd % third: "BSD-3-Clause",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation": "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Use the GNU Lesser General Public License instead.": "GPL-3.0",
+        "Copyright 2020 Somebody. All rights reserved.": "proprietary", "A licence to kill": None, "": None}
+    assert {text: matcher.best(text)[1] for text in cases} == cases

@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from sentiloom.llm import bpe, contamination, packing, quality, repeats, shards, simhash
+from sentiloom.llm import bpe, contamination, encoding, licenses, packing, pages, quality, repeats, shards, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, sequence_id string, shard string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -269,3 +270,56 @@ def test_edit_distance_to_substrings():
             row, best = new, min(best, new[-1])
         masks = {c: sum(1 << i for i, own in enumerate(pattern) if own == c) for c in pattern}
         assert contamination.best_match(masks, len(pattern), text) == best
+
+
+def test_ids_stay_exact_beside_null_ones(spark, tokenizer):
+    """Every operator that runs in Python gives back an id no floating-point number holds, next to a null one."""
+    big = (1 << 60) + 1
+    text = " ".join(f"word{i}" for i in range(30))
+    frame = spark.createDataFrame([(big, text), (None, "other words")], "doc_id long, text string").coalesce(1)
+    asked = frame.withColumnRenamed("doc_id", "item_id").where("item_id is not null")
+    page = frame.select(frame.doc_id.alias("page_id"), F.lit("http://h.example/").alias("url"), frame.text.alias("html"))
+    outputs = [bpe.count_tokens(frame, tokenizer), packing.token_pieces(frame, tokenizer), simhash.near_duplicates(frame),
+               repeats.remove_repeats(frame), licenses.scan_licenses(frame.withColumn("path", F.lit("a/b"))),
+               pages.main_text(page).withColumnRenamed("page_id", "doc_id")]
+    for out in outputs:
+        assert {r["doc_id"] for r in out.collect()} == {big, None}
+    assert [(r["doc_id"], r["item_id"]) for r in contamination.find_contamination(frame, asked).collect()] == [(big, big)]
+
+
+def test_lone_junk_is_no_reference_for_itself(spark):
+    rng = random.Random(6)
+    words = ["the", "of", "and", *("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(100))]
+    rows = [(i, " ".join(rng.choices(words, k=150)), "en") for i in range(30)]
+    junk = " ".join("".join(rng.choice("%&$|=+~") for _ in range(5)) for _ in range(150))
+    judged = quality.judge(spark.createDataFrame([*rows, (99, junk, "zz")], "doc_id long, text string, lang string"))
+    assert [r["doc_id"] for r in judged.where("not kept").collect()] == [99]
+
+
+def test_words_are_encoded_as_in_whole_texts(tokenizer):
+    from tokenizers import Tokenizer
+
+    library, encoder = Tokenizer.from_file(tokenizer), encoding.TextEncoder(tokenizer)
+    assert encoder.by_word
+    rng = random.Random(7)
+    alphabet = list("aAbßÀéÿŸİıſžŽñ'stvellrdm09.,!?<|>_-\t\n\r\f\v    ×÷ªº²") + ["'ll", "<|endoftext|>", "日", "é", "\x1c", "\x85", "\xa0"]
+    for _ in range(3000):
+        text = "".join(rng.choices(alphabet if rng.random() < 0.5 else alphabet[:9] + alphabet[12:40], k=rng.randint(0, 30)))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
+def test_unlimited_search_is_exact():
+    for seed in range(40):
+        rng = random.Random(seed)
+        counts = Counter(rng.randint(2, 10) for _ in range(rng.randint(1, 9)))
+        plan = packing.pack_lengths(counts, 12, budget=float("inf"), width=None, tries=None)
+
+        def fewest(lengths, rooms):
+            if not lengths:
+                return len(rooms)
+            first, rest = lengths[0], lengths[1:]
+            options = [rooms[:i] + (r - first,) + rooms[i + 1:] for i, r in enumerate(rooms) if r >= first]
+            return min(fewest(rest, o) for o in {tuple(sorted(o)) for o in [*options, (*rooms, 12 - first)]})
+
+        assert sum(n for _, n in plan) == fewest(tuple(sorted(counts.elements(), reverse=True)), ())
