@@ -18,13 +18,16 @@ from sentiloom.llm.tables import ROW_ID, by_row, numbered, read, stored, without
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject, those without text among them."""
     rows = numbered(docs)
     return without(rows, quality.judge(by_row(rows)).where("not kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one row of every group of near-duplicates: of those with the smallest doc_id the first."""
+    """Keeps one row of every group of near-duplicates: of those with the smallest doc_id the first.
+
+    Rows without text are near-duplicates of each other.
+    """
     rows = numbered(docs)
     return without(rows, simhash.near_duplicates(by_row(rows)).where("doc_id != component_id"))
 
@@ -34,26 +37,27 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     A character that loses some of its bytes goes as a whole.  A null text becomes empty.
     """
-    cut, kept = F.col("n_removed") > 0, F.col("kept").cast("string")
-    whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
     rows = numbered(docs)
-    # As text a doc_id stays exact beside null ones.
-    named = by_row(rows.withColumn("given_id", F.col("doc_id").cast("string")))
-    return (repeats.remove_repeats(named, carry=("given_id", ROW_ID, "lang", "source", "n_chars"))
-            .withColumn("doc_id", F.col("given_id").cast("long"))
-            .withColumn("text", F.when(cut, whole).otherwise(kept))
+    cut = F.col("n_removed") > 0
+    named = by_row(rows.withColumn("given_id", F.col("doc_id")))
+    return (repeats.remove_repeats(named, carry=("given_id", ROW_ID, "lang", "source", "n_chars"), whole_characters=True)
+            .withColumn("doc_id", F.col("given_id")).withColumn("text", F.col("kept").cast("string"))
             .withColumn("n_chars", F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .where(~cut | F.col("text").rlike(r"\S")).select(rows.columns))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops documents that hold a benchmark item; those without text hold none."""
     return contamination.clean_documents(docs, read(spark, data_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the documents, placed in training sequences."""
-    return packing.pack(packing.token_pieces(docs, word_tokenizer()))
+    """Token ids of the documents, placed in training sequences.
+
+    Pieces carry their row's number beside the doc_id.  A null or empty text is a single end token,
+    and no documents give no sequences.
+    """
+    return packing.pack(packing.token_pieces(numbered(docs), word_tokenizer(), keys=("doc_id", ROW_ID)), key=ROW_ID)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
