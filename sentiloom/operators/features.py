@@ -107,3 +107,11 @@ def apply_tfidf(tf_long: DataFrame, idf: IdfTable, keep_zero_rows: bool = True)
     out = (tf_long.join(per_bucket, "bucket", "left")
            .withColumn("value", F.col("tf") * idf.idf_or_unseen()))
     return out if keep_zero_rows else out.where(F.col("value") != 0)
+
+
+def word_uses(df: DataFrame, keys: list[str], terms_col: str = "terms") -> DataFrame:
+    """``keys..., word, first``: one row per use of a term; ``first`` marks one use per row and term."""
+    ordered = df.select(*keys, F.array_sort(terms_col).alias("_ordered"))
+    uses = F.transform("_ordered", lambda w, i: F.struct(
+        w.alias("word"), ((i == 0) | (F.get("_ordered", i - 1) != w)).alias("first")))
+    return ordered.select(*keys, F.inline(uses))

@@ -1,12 +1,14 @@
 """Model comparison, cross-validation, word contributions and hashtags."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text
-from sentiloom.operators import features, validation
+from sentiloom.functions.time import epoch_hour
+from sentiloom.operators import features, sgd, tuning, validation
 from sentiloom.operators import model as model_ops
 from sentiloom.plans import corpus_jobs, feature_jobs, feed_jobs, insight_jobs, model_jobs
 from sentiloom.plans.common import trained_model, training_rows
@@ -84,3 +86,69 @@ def test_one_fold_scores_zero_and_no_rows_give_null_shares(spark, tmp_dir):
     assert [r.score for r in scored.collect()] == [0.0, 0.0]
     at_zero = validation.threshold_tradeoff(scored.where(F.lit(False))).where("bound = 0").first()
     assert tuple(at_zero)[1:] == (0, None, 0, None)
+
+
+def words_of(rows):
+    return features.with_terms(rows).select("terms")
+
+
+def test_steps_on_unseen_texts_are_those_of_models_trained_alone(spark):
+    rng = random.Random(2)  # made-up labelled texts
+    rows = [(i % 3, float(i % 2), " ".join(rng.choices(["good", "fine", "bad", "dull", "day"], weights=[3, 2, 1, 1, 2] if i % 2 else [1, 1, 3, 2, 2], k=4)))
+            for i in range(40)] + [(0, 1.0, None), (1, 0.0, "")]
+    frame = spark.createDataFrame(rows, "fold int, label double, content string")
+    got = tuning.held_out_by_step(frame, folds=3, iterations=4).orderBy("step").collect()
+    assert [r.step for r in got] == [1, 2, 3, 4]
+    for steps in (1, 4):
+        loss, right = 0.0, 0
+        for fold in range(3):
+            termed = features.with_terms(frame.where(F.col("fold") != fold).withColumn("rid", F.monotonically_increasing_id()))
+            idf = features.fit_idf(termed)
+            examples = features.apply_tfidf(features.hashed_tf(termed, ["rid", "label"]), idf).withColumn("y", sgd.signed_label())
+            trained = sgd.train_sgd(examples, idf.m, iterations=steps, tol=0.0).weights
+            model = {r.bucket: r.weight * r.idf for r in trained.join(idf.table, "bucket").collect()}
+            held = features.with_terms(frame.where(F.col("fold") == fold).withColumn("rid", F.monotonically_increasing_id()))
+            scores = Counter()
+            for r in features.hashed_tf(held, ["rid", "label"], keep_empty=True).collect():
+                scores[r.rid, r.label] += model.get(r.bucket, 0.0) * (r.tf or 0.0)
+            loss += sum(max(0.0, 1 - (1 if label else -1) * s) for (_, label), s in scores.items())
+            right += sum((s > 0) == bool(label) for (_, label), s in scores.items())
+        assert got[steps - 1].loss == pytest.approx(loss / len(rows)) and got[steps - 1].n_right == right
+    assert tuning.held_out_by_step(frame.limit(0)).count() == 0
+
+
+def test_feature_recipes(spark, sf0001):
+    current, kept, pairs = (r for r in sorted(insight_jobs.compare_feature_recipes(spark, sf0001).collect()))
+    assert [current.recipe, kept.recipe, pairs.recipe] == ["current", "stop_words_kept", "word_pairs"]
+    assert current.n_buckets <= kept.n_buckets < pairs.n_buckets and current.n_rows == pairs.n_rows
+    assert current.n_right == sum(r.tp + r.tn for r in insight_jobs.cross_validate_model(spark, sf0001).collect())
+
+
+def test_topics_add_up_to_the_whole_evaluation(spark, sf0001):
+    rows = insight_jobs.evaluate_by_topic(spark, sf0001).collect()
+    assert all(r.n_rows == r.n_positive + r.n_negative + r.n_neutral for r in rows)
+    assert len({(r.topic, r.labelled) for r in rows}) == len(rows)
+    assert sum(r.n_rows for r in rows if r.labelled != "Neutral") == model_jobs.evaluate_saved_model(spark, sf0001).first().n_rows
+
+
+def test_hourly_words_add_up_to_scores(spark, sf0001):
+    rows = insight_jobs.explain_hourly_mood(spark, sf0001).collect()
+    posts = model_ops.score(trained_model(spark, sf0001)[1], feed_jobs.select_eligible_posts(spark, sf0001), keep=["terms"])
+    hours, uses, holding = Counter(), Counter(), Counter()
+    for post in posts.select(epoch_hour("created_at").alias("hour"), "terms", "score").collect():
+        hours[post.hour] += post.score
+        uses.update((post.hour, w) for w in post.terms)
+        holding.update((post.hour, w) for w in set(post.terms))
+    assert {(r.hour, r.word): (r.n_posts, r.n_uses) for r in rows} == {k: (holding[k], n) for k, n in uses.items()}
+    for hour, score in hours.items():
+        assert sum(r.contribution for r in rows if r.hour == hour) == pytest.approx(score, abs=1e-6)
+
+
+def test_vocabulary_drift(spark, sf0001):
+    known = {w for r in words_of(training_rows(spark, sf0001)).collect() for w in r.terms}
+    days = defaultdict(list)
+    for r in features.with_terms(feed_jobs.select_eligible_posts(spark, sf0001)).select("created_at", "terms").collect():
+        days[r.created_at.date()].append(r.terms)
+    got = {r.day: tuple(r)[1:6] for r in insight_jobs.watch_vocabulary_drift(spark, sf0001).collect()}
+    assert got == {day: (len(posts), sum(map(len, posts)), sum(w not in known for p in posts for w in p),
+                         len({w for p in posts for w in p} - known), sum(bool(p) and not known & set(p) for p in posts)) for day, posts in days.items()}
