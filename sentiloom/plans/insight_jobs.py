@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from sentiloom.functions import text
 from sentiloom.functions.bands import sentiment_band
 from sentiloom.functions.time import epoch_hour
-from sentiloom.operators import counts, features, tuning, validation
+from sentiloom.operators import counts, features, topics, tuning, validation
 from sentiloom.operators import model as model_ops
-from sentiloom.plans.common import eligible_rows, trained_model, training_rows, written
+from sentiloom.plans.common import eligible_distinct, eligible_rows, trained_model, training_rows, written
 from sentiloom.plans.model_jobs import one_step_model, sgd_weights
 from sentiloom.session import fresh_dir
 from sentiloom.sources.tables import read_table, table_version
@@ -171,3 +171,16 @@ def watch_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return (days.join(new, "day", "left").join(understood, "day", "left").na.fill(0)
             .select("day", "n_posts", "n_words", "n_unknown", "n_new_words", (F.col("n_worded") - F.col("n_understood")).alias("n_blind_posts"),
                     F.try_divide(100.0 * F.col("n_unknown"), "n_words").alias("unknown_pct")))
+
+
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed's posts are about, by cluster: typical words, posts and their sentiment.
+
+    Posts without a known word have a null topic and no words.  Delivered copies of a post count once.
+    """
+    _, model = trained_model(spark, data_dir)
+    posts = written(model_ops.score(model, eligible_distinct(spark, data_dir, ("post_id", "content")), keep=["terms"])
+                    .select("terms", sentiment_band("score").alias("sentiment")), "scored-terms")
+    placed, words = topics.group_by_topic(posts)
+    return counts.hourly_sentiment_counts(placed, "topic").join(F.broadcast(words), "topic", "left").select(
+        "topic", "words", "n_total", "n_positive", "n_negative", "n_neutral")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.functions import text
 from sentiloom.functions.time import epoch_hour
-from sentiloom.operators import features, sgd, tuning, validation
+from sentiloom.operators import features, sgd, topics, tuning, validation
 from sentiloom.operators import model as model_ops
 from sentiloom.plans import corpus_jobs, feature_jobs, feed_jobs, insight_jobs, model_jobs
 from sentiloom.plans.common import trained_model, training_rows
@@ -152,3 +152,15 @@ def test_vocabulary_drift(spark, sf0001):
     got = {r.day: tuple(r)[1:6] for r in insight_jobs.watch_vocabulary_drift(spark, sf0001).collect()}
     assert got == {day: (len(posts), sum(map(len, posts)), sum(w not in known for p in posts for w in p),
                          len({w for p in posts for w in p} - known), sum(bool(p) and not known & set(p) for p in posts)) for day, posts in days.items()}
+
+
+def test_posts_about_one_thing_share_a_topic(spark):
+    rng = random.Random(9)  # made-up posts about three things
+    themes = [["goal", "match", "team", "league"], ["rain", "sun", "cloud", "wind"], ["vote", "party", "law", "senate"]]
+    rows = [(i, i % 3, rng.choices(themes[i % 3], k=rng.randint(3, 6))) for i in range(150)] + [(999, None, [])]
+    placed, words = topics.group_by_topic(spark.createDataFrame(rows, "id long, theme int, terms array<string>"), topics=3)
+    pairs = {(r.theme, r.topic) for r in placed.collect()}
+    assert len(pairs) == 4 and (None, None) in pairs
+    typical = {r.topic: set(r.words) for r in words.collect()}
+    assert all(typical[topic] == set(themes[theme]) for theme, topic in pairs if theme is not None)
+    assert topics.group_by_topic(placed.limit(0).drop("topic"))[0].count() == 0
