@@ -2,16 +2,17 @@
 
 A suffix array of the whole corpus would not fit any task, so equal strings are first brought
 together.  Every window of ``min_length`` bytes names an anchor: the 32-byte gram inside it with
-the lowest hash.  Equal windows name equal anchors.  Neighbouring windows with one anchor form a
-run, and runs are shuffled by their gram:
+the lowest hash.  Equal windows name equal anchors.  Grams that very many texts hold come last in
+this order, so a line that a third of all documents share rarely names one.  Neighbouring windows
+with one anchor form a run, and runs are shuffled by their gram:
 
 * a gram seen once needs no further work, and that is most text;
 * a run whose bytes all occurred in an earlier run is removed as a whole;
 * the few runs left, with one gram and different bytes, are compared by an enhanced suffix array
   of their surroundings.  Its common-prefix intervals are found with a stack, and those whose
   occurrences differ in the byte before them are the maximal repeats;
-* a gram with more different surroundings than one suffix array should hold, such as the end of
-  a line that a third of all documents share, has its windows brought together one by one.
+* a gram with more different surroundings than one suffix array should hold has its windows
+  brought together one by one.
 """
 
 from __future__ import annotations
@@ -30,24 +31,41 @@ from sentiloom.llm.tables import map_frames, stored
 
 GRAM = 32
 BLOCK = 1 << 21  # bytes looked at together
+SLOT_BITS = 20  # grams are counted by this many bits of their hash
+COMMON = 1 << 21  # a gram is common if it is more than one in this many
 NO_ID = -(1 << 63)
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
-def runs(data: bytes, ends: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window start of each run in ``data``, and its gram's hash.
-
-    ``ends`` are the ends of the texts that ``data`` joins; no window crosses them.
-    """
+def gram_hashes(data: bytes) -> np.ndarray:
+    """A hash of the 32 bytes from each position on."""
     n = len(data)
-    if n < min_length:
-        return (np.empty(0, np.int64),) * 3
+    if n < GRAM:
+        return np.empty(0, np.uint64)
     eight = np.empty(n - 7, np.uint64)  # the eight bytes from each position on
     for at in range(min(8, n - 7)):
         eight[at::8] = np.frombuffer(data, "<u8", (n - at) // 8, at)
     hashes = sum(eight[8 * i:n - GRAM + 1 + 8 * i] * MIX[i] for i in range(4))
     hashes ^= hashes >> np.uint64(29)
-    hashes *= MIX[0]
+    return hashes * MIX[0]
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def runs(data: bytes, ends: np.ndarray, min_length: int, common: np.ndarray | None = None
+         ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window start of each run in ``data``, and its gram's hash.
+
+    ``ends`` are the ends of the texts that ``data`` joins; no window crosses them.  Grams whose
+    slot is marked in ``common`` are anchors only of windows without any other gram.
+    """
+    if len(data) < min_length:
+        return (np.empty(0, np.int64),) * 3
+    hashes = gram_hashes(data)
+    if common is not None:
+        hashes = (hashes >> np.uint64(1)) | (common[_slots(hashes)].astype(np.uint64) << np.uint64(63))
     width, lowest, reach = min_length - GRAM + 1, hashes, 1
     while reach < width:
         step = min(reach, width - reach)
@@ -86,6 +104,29 @@ def _joined(parts: list) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
             np.array([d for _, d, _ in parts], np.int64), np.array([a for _, _, a in parts], np.int64))
 
 
+def common_slots(texts: DataFrame, min_length: int) -> np.ndarray:
+    """Marks, as packed bits, the slots of grams that make up more than one in ``COMMON`` of all.
+
+    Every task counts its whole texts and reports the slots that stand out there.  A slot marked
+    or missed by chance changes how evenly the work spreads, never which bytes repeat.
+    """
+    def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(1 << SLOT_BITS, np.int64)
+        for frame in frames:
+            for data, *_ in _blocks(frame, min_length):
+                seen += np.bincount(_slots(gram_hashes(data)), minlength=len(seen))
+        total = int(seen.sum())
+        mean = total / len(seen)
+        slot = np.flatnonzero(seen > mean + 8 * mean ** 0.5 + 8)
+        yield pd.DataFrame({"slot": np.append(slot, -1), "n": np.append(seen[slot], total)})
+
+    found = stored(texts.mapInPandas(counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), "gram-counts")
+    total = sum(r["n"] for r in found.where("slot < 0").collect())
+    marked = np.zeros(1 << SLOT_BITS, bool)
+    marked[[r["slot"] for r in found.where((F.col("slot") >= 0) & (F.col("n") * COMMON > total)).collect()]] = True
+    return np.packbits(marked)
+
+
 RUN = "gram long, bytes long, doc_id long, first int, last int, removed boolean"
 
 
@@ -101,12 +142,13 @@ def _earliest_first(found: pd.DataFrame) -> pd.DataFrame:
     return found
 
 
-def _all_runs(min_length: int):
+def _all_runs(min_length: int, common_bits: np.ndarray):
     """Runs of whole texts.  Within a block only the earliest of equal runs travels as such."""
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common = np.unpackbits(common_bits)
         for frame in frames:
             for data, ends, doc_ids, begins in _blocks(frame, min_length):
-                first, last, gram = runs(data, ends, min_length)
+                first, last, gram = runs(data, ends, min_length, common)
                 digest = xxhash.xxh64_digest
                 code = np.frombuffer(b"".join([digest(data[a:b]) for a, b in
                                                zip(first.tolist(), (last + min_length).tolist())]), "<i8")
@@ -157,7 +199,7 @@ def maximal_repeats(texts: list[bytes], starts: np.ndarray, min_length: int):
     symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64)
     symbols[begins + sizes - 1] = 256 + np.arange(len(texts))  # every text ends in a symbol of its own
     levels, reach = [np.unique(symbols, return_inverse=True)[1].astype(np.int64)], 1
-    while reach < sizes.max():  # ranks by the first 1, 2, 4, ... symbols
+    while reach < sizes.max() and levels[-1].max() < len(symbols) - 1:  # ranks by the first 1, 2, 4, ... symbols
         ahead = np.zeros(len(symbols), np.int64)
         ahead[:-reach] = levels[-1][reach:] + 1
         levels.append(np.unique(levels[-1] * (len(symbols) + 2) + ahead, return_inverse=True)[1])
@@ -291,7 +333,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, most_runs: int = 10_0
 
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")
                         ).where(F.octet_length("text") >= min_length)
-    found = stored(brought_together(texts.mapInPandas(_all_runs(min_length), RUN)), "runs")
+    found = stored(brought_together(texts.mapInPandas(_all_runs(min_length, common_slots(texts, min_length)), RUN)), "runs")
     shared = found.where("not removed")
     # Written tables have a known size: Spark sends them to all tasks if small, else it splits hot keys.
     common = stored(shared.groupBy("gram").count().where(F.col("count") > most_runs).select("gram"), "common-grams")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,6 +224,21 @@ def test_repeated_rows_keep_their_text(docs, most_runs):
     assert covered_bytes(repeats.repeated_spans(twice, most_runs=most_runs)) == covered_bytes(repeats.repeated_spans(docs))
 
 
+def test_a_line_in_all_texts_does_not_gather_them(spark):
+    rng = random.Random(8)
+    line = " this line of sixty characters stands in every text of them "
+    texts = [rng.randbytes(90).hex() + line + rng.randbytes(90).hex() for _ in range(400)]
+    frame = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, text binary")
+    most = []
+    for common in (None, np.unpackbits(repeats.common_slots(frame, 100))):
+        grams = Counter()
+        for text in texts:
+            grams.update(set(repeats.runs(text.encode(), np.array([len(text)]), 100, common)[2].tolist()))
+        most.append(max(grams.values()))
+    assert most[1] < 10 and most[0] > 50  # a gram with a letter of its own beside the line is still shared by some
+    assert not covered_bytes(repeats.repeated_spans(frame))
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = repeats.maximal_repeats([b"xabcdy", b"zabcdw", b"qbcdv"], [6, 6, 5], 3)
     text, offset = next(found)
