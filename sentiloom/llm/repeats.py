@@ -248,8 +248,11 @@ def _merged(doc_id: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFr
     return pd.DataFrame({"doc_id": doc_id[new], "begin": begin[new], "end": reached[last] - lane[last]})
 
 
-def _compared(min_length: int, most: int = 1 << 20):
-    """Spans of the surroundings, ordered by gram, that repeat an earlier one."""
+def _compared(min_length: int, enough: int = 1 << 16):
+    """Spans of the surroundings, ordered by gram, that repeat an earlier one.
+
+    Whole grams share a suffix array until it has ``enough`` bytes: small ones sort within the processor's cache.
+    """
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates(["gram", "doc_id", "first", "around"]).sort_values(["doc_id", "first"], ignore_index=True)
         repeats = maximal_repeats(frame["around"].tolist(), frame["starts"].to_numpy(), min_length)
@@ -263,20 +266,18 @@ def _compared(min_length: int, most: int = 1 << 20):
         return _merged(frame["doc_id"].to_numpy()[text[suffix]], begin, begin + length)
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        size = 0
+        held = None
         for frame in frames:
-            held.append(frame)
-            size += int(frame["around"].str.len().sum())
-            if size >= most:
-                rows = pd.concat(held, ignore_index=True)
-                open_group = rows["gram"] == rows["gram"].iloc[-1]
-                if not open_group.all():
-                    yield spans(rows[~open_group])
-                    held = [rows[open_group]]
-                    size = int(held[0]["around"].str.len().sum())
-        if held:
-            yield spans(pd.concat(held, ignore_index=True))
+            held = pd.concat([held, frame], ignore_index=True)
+            gram, size = held["gram"].to_numpy(), held["around"].str.len().to_numpy().cumsum()
+            begin = done = 0
+            for end in (np.flatnonzero(gram[1:] != gram[:-1]) + 1).tolist():
+                if size[end - 1] - done >= enough:
+                    yield spans(held[begin:end])
+                    begin, done = end, size[end - 1]
+            held = held[begin:]
+        if held is not None and len(held):
+            yield spans(held)
 
     return batches
 
