@@ -3,7 +3,7 @@
 How many rows travel from each partition to each shard is drawn first, from the
 multivariate hypergeometric law: the counts a uniform permutation of the whole table
 would give.  Every partition then permutes its own rows and deals them out by those
-counts, the rows are exchanged once, and each receiving piece of a shard is permuted again.
+counts, the rows are exchanged once, and each shard is permuted again, in pieces.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiloom.llm.tables import interval_of, stored
@@ -52,21 +52,15 @@ def communication_matrix(sent: list[int], received: list[int], seed: int) -> np.
     return matrix
 
 
-def _part_start(total: Column | int, parts: int, part: Column) -> Column:
-    """First position of a part when ``total`` is cut into ``parts`` whose sizes differ by one at most."""
-    total = F.lit(total) if isinstance(total, int) else total
-    return part * F.floor(total / parts) + F.least(part, total % parts)
-
-
-def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 17, pieces: int = 32,
-                        max_partitions: int = 4096) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 17, piece_rows: int = 100_000,
+                        max_partitions: int = 65_536) -> DataFrame:
     """Every row of ``rows`` with ``shard`` (0 to shards - 1) and its place ``slot`` there (gapless from 0).
 
-    Shard sizes differ by one at most.  A shard is received in ``pieces``, each permuted on
-    its own, so no task holds a whole shard; the matrix has at most ``max_partitions`` rows
-    and ``shards * pieces`` columns, whatever the input.  Nulls, equal rows and long texts
-    travel as they are; an empty table gives an empty result.  Input columns called ``shard``
-    or ``slot`` are replaced.
+    Shard sizes differ by one at most.  A shard is received in random pieces of about ``piece_rows``
+    rows, so no task holds a whole shard, however large it is; a piece should fit into a task's
+    memory.  The matrix has ``shards`` columns and a row per partition, ``max_partitions`` at most.
+    Nulls, equal rows and long texts travel as they are; an empty table gives an empty result.
+    Input columns called ``shard`` or ``slot`` are replaced.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
     local = (rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")).coalesce(max_partitions)
@@ -76,19 +70,20 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 17, pieces
         F.col("at").bitwiseAND(F.lit((1 << PARTITION_BITS) - 1)).alias("rank"))
     sent = sorted((r["sender"], r["count"]) for r in local.groupBy("sender").count().collect())
 
-    total, cells = sum(n for _, n in sent), shards * pieces
-    sizes = [total // shards + (s < total % shards) for s in range(shards)]
-    received = [size // pieces + (p < size % pieces) for size in sizes for p in range(pieces)]
-    matrix = communication_matrix([n for _, n in sent], received, seed)
+    total = sum(n for _, n in sent)
+    matrix = communication_matrix([n for _, n in sent], [total // shards + (s < total % shards) for s in range(shards)], seed)
     ends = local.sparkSession.createDataFrame(
         [(sender, line.tolist()) for (sender, _), line in zip(sent, matrix.cumsum(axis=1))],
         "sender long, ends array<long>")
 
-    cell = interval_of(F.col("ends"), F.col("rank"), cells)
-    shard, piece = F.floor(F.col("cell") / pieces), F.col("cell") % pieces
-    size = F.lit(total // shards) + F.when(shard < total % shards, 1).otherwise(0)
-    again = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), F.col("at")))
-    return (local.join(F.broadcast(ends), "sender").select("row", "at", cell.alias("cell"))
-            .withColumn("in_piece", F.row_number().over(again) - 1)
-            .select(*[F.col("row").getField(c).alias(c) for c in kept], shard.cast("int").alias("shard"),
-                    (_part_start(size, pieces, piece) + F.col("in_piece")).cast("long").alias("slot")))
+    chance = F.xxhash64(F.lit(seed), F.col("at"))
+    dealt = local.join(F.broadcast(ends), "sender").select(
+        "row", "at", interval_of(F.col("ends"), F.col("rank"), shards).alias("shard"),
+        F.pmod(chance, F.lit(total // (shards * piece_rows) + 1)).alias("piece"))
+    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = stored(dealt.groupBy("shard", "piece").count(), "pieces").select(
+        "shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    # Joined by the same columns as the window, so the rows are exchanged once either way.
+    again = Window.partitionBy("shard", "piece").orderBy(chance, "at")
+    return dealt.join(pieces, ["shard", "piece"]).withColumn("slot", F.col("start") + F.row_number().over(again) - 1).select(
+        *[F.col("row").getField(c).alias(c) for c in kept], F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"))

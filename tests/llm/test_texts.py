@@ -48,7 +48,7 @@ def empty(docs):
 
 
 def test_shards_are_equal_gapless_and_complete(docs, rows, empty):
-    out = shards.shuffle_into_shards(docs, shards=7, pieces=3).collect()
+    out = shards.shuffle_into_shards(docs, shards=7, piece_rows=5).collect()
     assert sorted((r["doc_id"], r["text"]) for r in out) == sorted(rows)
     sizes = Counter(r["shard"] for r in out)
     assert len(sizes) == 7 and max(sizes.values()) - min(sizes.values()) <= 1
