@@ -24,9 +24,11 @@ WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 # Words that only licence notices are made of; windows are laid around them.
 SIGNAL = re.compile(r"licen[cs]e|copying|gpl|rights|redistribution|permission|cc$|cc\d|unencumbered")
-# What tells licences of one family apart, beside the number that follows one of the second group.
+# What tells licences of one family apart, beside the number that follows one of the second group and
+# the word after "SPDX-License-Identifier".
 VARIANTS = {"affero", "lesser", "library", "nc", "nd", "neither", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike"}
-BEFORE_VERSION = {"attribution", "by", "cc", "gpl", "license", "licence", "v", "version"} | VARIANTS
+BEFORE_VERSION = {"agplv", "apache", "artistic", "attribution", "bsd", "bsl", "by", "cc", "epl", "gfdl", "gpl", "gplv", "lgplv", "license",
+                  "licence", "mit", "mpl", "v", "version"} | VARIANTS
 
 
 def _terms(text: str) -> list[str]:
@@ -34,8 +36,9 @@ def _terms(text: str) -> list[str]:
     return [w.removesuffix(".0") for w in WORD.findall(text.lower())]
 
 
-def _variant(words: list[str]) -> set[str]:
-    return {w for before, w in zip(["", *words], words) if w in VARIANTS or (w[0].isdigit() and before in BEFORE_VERSION)}
+def _variant(words: list[str]) -> frozenset[str]:
+    return frozenset(w for before, w in zip(["", *words], words)
+                     if w in VARIANTS or before == "identifier" or (w[0].isdigit() and before in BEFORE_VERSION))
 
 
 class Matcher:
@@ -43,11 +46,13 @@ class Matcher:
 
     def __init__(self, frequency: dict[str, int], files: int, licenses: dict[str, list[str]], min_cosine: float):
         self.frequency, self.files, self.min_cosine = frequency, files, min_cosine
-        self.notices = []
+        # First signal, then words before it and in all, then variant: one window serves all notices of its shape.
+        self.notices: dict[str, dict[tuple[int, int], dict[frozenset[str], list[tuple[str, dict[str, float]]]]]] = {}
         for name, texts in licenses.items():
             for words in map(_terms, texts):
-                places = [i for i, w in enumerate(words) if SIGNAL.match(w)]
-                self.notices.append((name, len(words), places[0], words[places[0]], self.vector(words), _variant(words)))
+                first = next(i for i, w in enumerate(words) if SIGNAL.match(w))
+                shape = self.notices.setdefault(words[first], {}).setdefault((first, len(words)), {})
+                shape.setdefault(_variant(words), []).append((name, self.vector(words)))
 
     def vector(self, words: list[str]) -> dict[str, float]:
         weights = {t: n * (math.log((self.files + 1) / (self.frequency.get(t, 0) + 1)) + 1) for t, n in Counter(words).items()}
@@ -58,17 +63,15 @@ class Matcher:
         """Cosine and licence of the longest notice in the text, the closest and then the first one if several are as long."""
         words, found = _terms(text), (0, 0.0, None)
         for at in [i for i, w in enumerate(words) if SIGNAL.match(w)]:
-            for name, length, before, signal, notice, variant in self.notices:
+            for (before, length), variants in self.notices.get(words[at], {}).items():
                 # The window lies as the notice does around its first signal; it may run over line breaks.
-                if words[at] != signal or at < before:
-                    continue
-                window = words[at - before:at - before + length]
-                if variant != _variant(window):
-                    continue
-                own = self.vector(window)
-                cosine = sum(w * own.get(t, 0.0) for t, w in notice.items())
-                if cosine >= self.min_cosine and (length, cosine) > found[:2]:
-                    found = (length, cosine, name)
+                window = words[at - before:at - before + length] if at >= before else []
+                notices = variants.get(_variant(window), []) if window else []
+                own = self.vector(window) if notices else {}
+                for name, notice in notices:
+                    cosine = sum(w * own.get(t, 0.0) for t, w in notice.items())
+                    if cosine >= self.min_cosine and (length, cosine) > found[:2]:
+                        found = (length, cosine, name)
         return found[1:]
 
 
@@ -95,7 +98,7 @@ def scan_licenses(files: DataFrame, licenses: dict[str, list[str]] = LICENSES, m
     ``origin`` is ``own`` for a notice in the file itself, ``inherited`` for the licence file of
     the nearest directory at or above it, and null, with a null licence, if there is neither.
     ``licenses`` maps names to notices, each with one of the words in ``SIGNAL``.  Whole texts are
-    searched, and the longest notice in a file decides.  A null text has no notice; a null path is a directory of its own
+    searched, and the longest notice in a file decides; of an SPDX expression the first licence counts.  A null text has no notice; a null path is a directory of its own
     with nothing to inherit.  Of several licence files in a directory the best match counts, then
     the name that sorts last.  Repeated rows repeat; other columns are ignored.
     """

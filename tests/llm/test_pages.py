@@ -153,5 +153,22 @@ def test_versions_and_variants_are_told_apart():
         "x=1;" * 200 + "/* Released under the MIT license */" + "y=2;" * 200: "MIT", bsd % "": "BSD-2-Clause", bsd % third: "BSD-3-Clause",
         "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation": "GPL-2.0",
         "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Use the GNU Lesser General Public License instead.": "GPL-3.0",
-        "Copyright 2020 Somebody. All rights reserved.": "proprietary", "A licence to kill": None, "": None}
+        "Copyright 2020 Somebody. All rights reserved.": "proprietary", "A licence to kill": None, "": None,
+        "licensed under GPLv3": "GPL-3.0", "licensed under the LGPLv2.1": "LGPL-2.1", "licensed under GPLv4": None,
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n It goes with version 2 of the ordinary GPL.": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\n Version 1.1\n ---\n Copyright Somebody. All Rights Reserved.": "MPL-1.1",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\n"
+        "THE SOFTWARE IS PROVIDED \"AS IS\"": "0BSD"}
     assert {text: matcher.best(text)[1] for text in cases} == cases
+
+
+def test_short_names_are_taken_exactly():
+    # In German files "mit" is a common word and weighs next to nothing.
+    matcher = licenses.Matcher({"mit": 990, "isc": 990}, 1000, license_texts.LICENSES, 0.8)
+    line = "/* SPDX-License-Identifier: %s */ int x;"
+    for name in license_texts.LICENSES:
+        if name != "proprietary":
+            assert matcher.best(line % name)[1] == name
+    cases = {"GPL-2.0-only": "GPL-2.0", "LGPL-2.1-or-later": "LGPL-2.1", "Apache-2.0 WITH LLVM-exception": "Apache-2.0",
+             "MPL-3.0": None, "Beerware": None, "GPL-4.0": None, "": None}
+    assert {name: matcher.best(line % name)[1] for name in cases} == cases
