@@ -7,6 +7,14 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_PARTITION = 200_000  # cached vectors that one task reads in every step of the clustering
+
+
+def cached_vectors(rows: DataFrame, n: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``rows`` kept for repeated reading; about ``n`` of them, dealt anew if the present partitions are too large."""
+    partitions = -(-n // rows_per_partition)
+    return (rows.repartition(partitions) if partitions > rows.rdd.getNumPartitions() else rows).persist()
+
 
 def group_by_topic(rows: DataFrame, topics: int = 20, vocabulary: int = 1 << 14, min_rows: int = 5,
                    tries: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -25,9 +33,9 @@ def group_by_topic(rows: DataFrame, topics: int = 20, vocabulary: int = 1 << 14,
     counted = counted_words.transform(rows)
     idf = IDF(inputCol="counts", outputCol="features").fit(counted)
     described = F.size(F.unwrap_udt("features")["indices"]) > 0
-    vectors = idf.transform(counted).persist()
+    vectors = cached_vectors(idf.transform(counted).where(described).select("features"), idf.numDocs)
     try:
-        models = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic").fit(vectors.where(described))
+        models = [KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic").fit(vectors)
                   for seed in range(tries)]
         model = min(models, key=lambda m: m.summary.trainingCost)
     finally:

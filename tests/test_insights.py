@@ -154,6 +154,13 @@ def test_vocabulary_drift(spark, sf0001):
                          len({w for p in posts for w in p} - known), sum(bool(p) and not known & set(p) for p in posts)) for day, posts in days.items()}
 
 
+def test_large_partitions_are_dealt_anew_before_clustering(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    kept = topics.cached_vectors(rows, 1000, rows_per_partition=100)
+    assert kept.rdd.getNumPartitions() == 10 and kept.distinct().count() == 1000
+    assert topics.cached_vectors(rows, 1000, rows_per_partition=500).rdd.getNumPartitions() == 2
+
+
 def test_posts_about_one_thing_share_a_topic(spark):
     rng = random.Random(9)  # made-up posts about three things
     themes = [["goal", "match", "team", "league"], ["rain", "sun", "cloud", "wind"], ["vote", "party", "law", "senate"]]
