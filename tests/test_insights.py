@@ -88,6 +88,15 @@ def test_one_fold_scores_zero_and_no_rows_give_null_shares(spark, tmp_dir):
     assert tuple(at_zero)[1:] == (0, None, 0, None)
 
 
+def test_folds_train_on_the_buckets_in_use(spark):
+    rows = spark.createDataFrame([("good day good",), ("bad rain",), ("",), (None,)], "content string")
+    counted = features.hashing_stage().transform(features.with_terms(rows)).withColumn("narrow", F.col("tf"))
+    used = validation.used_buckets(counted)
+    vectors = [(r.tf, r.narrow) for r in validation.narrowed(counted, used, "narrow").collect()]
+    assert len(used) == 4 and all(narrow.size == 4 for _, narrow in vectors)
+    assert all(list(used[n.indices]) == list(tf.indices) and list(n.values) == list(tf.values) for tf, n in vectors)
+
+
 def words_of(rows):
     return features.with_terms(rows).select("terms")
 
