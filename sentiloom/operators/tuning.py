@@ -9,7 +9,7 @@ step is a table of the buckets, at most ``num_features`` rows, whatever the numb
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.operators import features
-from sentiloom.operators.sgd import ENTRIES_PER_PARTITION, ITERATIONS, REG_PARAM, STEP_SIZE, entries_of, signed_label
+from sentiloom.operators.sgd import (ENTRIES_PER_PARTITION, ITERATIONS, REG_PARAM, STEP_SIZE, Task, as_blocks, entries_of,
+                                     over_blocks, signed_label)
 from sentiloom.session import checkpoint_root
 
 ALL_ROWS = -1  # in place of a bucket: the loss and the right answers of a task's rows
 RESULT = "step int, loss double, n_right long, accuracy_pct double"
 
 
-def step_task(coefficients, folds: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def step_task(coefficients, folds: int) -> Task:
     """For ``mapInArrow``: per bucket each fold's sum of y * tf over rows within the margin, and the held-out scores' sums."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = coefficients.value
@@ -76,14 +77,14 @@ def held_out_by_step(rows: DataFrame, folds: int = 5, iterations: int = ITERATIO
     whole = "int" if seen["uses"].to_numpy().max(initial=0) < 2**31 else "long"  # holds any sum of a bucket's uses
 
     partitions = max(spark.sparkContext.defaultParallelism, -(-int(held.sum()) // ENTRIES_PER_PARTITION))
-    layout = counted.repartition(partitions).persist()
+    layout = as_blocks(counted.repartition(partitions)).persist()
     weights, results = np.zeros(idf.shape), []
     gradients = [f"g{f}" for f in range(folds)]
     schema = ", ".join(["bucket int", *(f"{g} long" for g in gradients), "loss double", "n_right double"])
     try:
         for t in range(1, iterations + 2):  # the last pass only scores
             sent = spark.sparkContext.broadcast(idf * weights)
-            found = (layout.mapInArrow(step_task(sent, folds), schema).groupBy("bucket")
+            found = (layout.mapInArrow(over_blocks(step_task(sent, folds)), schema).groupBy("bucket")
                      .agg(*[F.sum(g).cast(whole).alias(g) for g in gradients], F.array(F.sum("loss"), F.sum("n_right")).alias("scores"))
                      .withColumn("scores", F.when(F.col("bucket") == ALL_ROWS, F.col("scores"))).toArrow())
             sent.destroy()
