@@ -1,12 +1,16 @@
 """Laws of the model-based jobs on the smallest data set."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from sentiloom.functions.bands import sentiment_band
+from sentiloom.operators import features, sgd
 from sentiloom.operators import model as model_ops
 from sentiloom.plans import feed_jobs, model_jobs
 from sentiloom.plans.common import trained_model, training_rows
+from sentiloom.schemas import TABLE_SCHEMAS
 
 
 def test_attach_scores_keeps_every_row_once(spark, sf0001):
@@ -52,3 +56,24 @@ def test_backfill_counts_every_eligible_row(spark, sf0001):
     total = hourly.agg(F.sum("n_total")).first()[0]
     assert total == feed_jobs.select_eligible_posts(spark, sf0001).count()
     assert hourly.where("n_total != n_positive + n_negative + n_neutral").count() == 0
+
+
+def test_texts_are_cleaned_once_for_training_and_evaluation(spark, tmp_dir, monkeypatch):
+    """Made-up corpora, one text repeated and one missing; each of their usable rows is cleaned a single time."""
+    texts = [(1, 4, "good day"), (1, 4, "good day"), (2, 0, "bad day"), (3, 0, None), (4, 2, "plain")]
+    for table, n in (("corpus_train", 5), ("corpus_test", 3)):
+        rows = spark.createDataFrame(texts[:n], "corpus_id long, sentiment int, content string")
+        rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in TABLE_SCHEMAS[table]]).write.parquet(f"{tmp_dir}/{table}.parquet")
+    cleaned, with_terms = spark.sparkContext.accumulator(0), features.with_terms
+
+    @F.udf("string")
+    def counted(content):
+        cleaned.add(1)
+        return content
+
+    monkeypatch.setattr(features, "with_terms", lambda df: with_terms(df.withColumn("content", counted("content"))))
+    monkeypatch.setattr(sgd, "train_sgd", partial(sgd.train_sgd, iterations=2))
+    found = {r.split: r for r in model_jobs.train_and_evaluate_sgd(spark, tmp_dir).collect()}
+    assert (found["train"].n_rows, found["train"].tp, found["train"].tn, found["test"].n_rows) == (4, 2, 2, 3)
+    assert cleaned.value == 4 + 3
